@@ -79,14 +79,15 @@ def enrich_from_lookup(
     lookup: DataFrame,
     df_key: str,
     lookup_key: str,
-    value: str,
+    values: Sequence[str],
     max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Inner lookup join: rows of ``df`` whose key matches get ``value``; others drop.
+    """Inner lookup join: rows of ``df`` whose key matches get the lookup's ``values``.
 
-    The reduced lookup is broadcast when it fits (a map-side hash join).
+    Rows without a match drop. The lookup is broadcast when it fits (a
+    map-side hash join, no shuffle of ``df``); otherwise both sides shuffle.
     """
-    side = lookup.select(F.col(lookup_key).alias("__eddy_lk"), F.col(value))
+    side = lookup.select(F.col(lookup_key).alias("__eddy_lk"), *[F.col(v) for v in values])
     side = broadcast_if_small(side, max_rows)
     joined = df.join(side, F.col(df_key) == F.col("__eddy_lk"), "inner")
     return joined.drop("__eddy_lk")

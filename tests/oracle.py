@@ -25,6 +25,8 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, 9)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
