@@ -443,3 +443,11 @@ FROM k WHERE NOT late GROUP BY website, ws
 HITS_CSV_EXPORT_DUCKDB = """
 SELECT hit_id, visitor_id, client_ip, user_agent, country, website, time_spent, event_time, arrival_time FROM web_hits
 """
+
+# Exact distinct visitors per website and hour, the figure the estimate is judged against.
+EXACT_HOURLY_VISITORS_DUCKDB = """
+WITH h AS (SELECT *, epoch_us(event_time) - epoch_us(event_time) % 3600000000 AS ws FROM web_hits
+           WHERE visitor_id IS NOT NULL)
+SELECT website, """ + _WIN.format(ws="ws", size=3600000000) + """, count(DISTINCT visitor_id) AS exact_visitors
+FROM h GROUP BY website, ws
+"""

@@ -56,3 +56,5 @@ def run_person_join(
 PERSON_LOCATION_JOIN_DUCKDB = """
 SELECT n.person_id, n.name, p.state FROM person_names n JOIN person_places p ON n.person_id = p.person_id
 """
+
+PERSON_LOCATION_JOIN_HINTED_DUCKDB = PERSON_LOCATION_JOIN_DUCKDB
