@@ -14,6 +14,7 @@ that is a whole non-negative number, and the seed never terminates otherwise.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +48,12 @@ def iterate_until(
         state = state.withColumn(final, step(F.col(final))).withColumn(steps, F.col(steps) + 1)
         if (i + 1) % checkpoint_every == 0:
             state = state.checkpoint()
-            finished = [f.checkpoint() for f in finished]
-            finished = [finished[0].unionByName(*finished[1:]) if len(finished) > 1 else finished[0]]
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out
+            finished = [_union(finished).checkpoint()]
+    return _union(finished)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def iterate_affine(
