@@ -31,8 +31,10 @@ HOUR_US = duration_us(1, "h")
 FEED_BUCKET_US = duration_us(1, "min")
 # Event-time bucket of the visitor-session scan.
 SESSION_BUCKET_US = duration_us(6, "h")
-# Relative standard deviation asked of the approximate distinct counts.
-APPROX_RSD = 0.01
+# Log2 of the register count of the HyperLogLog sketches behind the approximate
+# distinct counts: a relative standard error of about 0.8%, and small sets are
+# kept as exact coupon lists until they grow.
+HLL_LG_K = 14
 
 HIT_COLUMNS = [f.name for f in SCHEMAS["web_hits"].fields]
 
@@ -275,16 +277,19 @@ def hits_site_hourly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_hourly_summary(read_hits(spark, base_dir))
 
 
+def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated distinct non-null values of ``col`` from a mergeable HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
 def site_window_distinct_visitors_approx(hits: DataFrame, size_us: int = HOUR_US) -> DataFrame:
-    """Approximate distinct visitors per website and event-time window (HyperLogLog++).
+    """Approximate distinct visitors per website and event-time window.
 
-    Sketches merge map-side, so each task ships one sketch per group whatever
-    the number of hits.
+    Sketches merge map-side, so each task ships one small sketch per group
+    whatever the number of hits, and memory per group stays bounded.
     """
     h = with_tumbling_window(hits.where(F.col("visitor_id").isNotNull()), micros("event_time"), size_us)
-    return h.groupBy("website", "window_start", "window_end").agg(
-        F.approx_count_distinct("visitor_id", APPROX_RSD).alias("approx_visitors")
-    )
+    return h.groupBy("website", "window_start", "window_end").agg(approx_distinct("visitor_id").alias("approx_visitors"))
 
 
 def hits_site_window_distinct_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,7 +299,7 @@ def hits_site_window_distinct_approx(spark: SparkSession, base_dir: str) -> Data
 def daily_distinct_visitors_approx(hits: DataFrame) -> DataFrame:
     """Approximate distinct visitors per website and UTC day of event time."""
     h = hits.where(F.col("visitor_id").isNotNull()).withColumn("day", utc_day("event_time"))
-    return h.groupBy("website", "day").agg(F.approx_count_distinct("visitor_id", APPROX_RSD).alias("approx_visitors"))
+    return h.groupBy("website", "day").agg(approx_distinct("visitor_id").alias("approx_visitors"))
 
 
 # ---------------------------------------------------------------- watermarked event-time counts
