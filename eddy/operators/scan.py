@@ -19,7 +19,8 @@ whole feed) the entire table lands in a single task.
    in-bucket values.
 
 Only one shuffle of the full data happens (by ``(keys, bucket)``); the summary
-reuses it, and the join back needs no second shuffle of the large side. The
+is partially aggregated before its own small shuffle, and the join back needs
+no second shuffle of the large side. The
 bucket width bounds the rows per task; the time span over the width bounds the
 summary size.
 
@@ -32,6 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,7 +95,7 @@ def prefix_scan(
     ``bucket`` must never decrease along ``order`` within a key. With
     ``exclusive`` the value covers strictly earlier rows (null or 0 on the first
     row); with ``peers`` an inclusive value also covers later rows tied on the
-    order. ``keys`` must not be null. ``running_distinct`` counts distinct
+    order. Rows whose keys or bucket are null are left out. ``running_distinct`` counts distinct
     order values up to and including the row, whatever the frame options.
 
     ``bucket`` may name an existing column; it is then kept, so a following
@@ -137,17 +139,21 @@ def prefix_scan(
         outs.append(_combine(agg.kind, F.col(pri), F.col(loc)).alias(agg.name))
 
     base = df if named_bucket else df.withColumn(b, bucket)
+    base = base.where(reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in part]))
     local_df = base.select("*", *local_cols)
-    summary = local_df.groupBy(*part).agg(*totals)
+    # Bucket totals come straight from the input: a second scan whose partial
+    # aggregation ships one row per (keys, bucket) and task, far less than a
+    # second shuffle of the rows.
+    summary = base.groupBy(*part).agg(*totals)
     prior_df = summary.select(*part, *priors)
-    joined = local_df.join(prior_df, on=part, how="left")
+    joined = local_df.join(prior_df, on=part, how="inner")
     keep = [F.col(c) for c in df.columns]
     return joined.select(*keep, *outs)
 
 
 def _combine(kind: str, prior: Column, local: Column) -> Column:
     if kind in ("count", "rank"):
-        return F.coalesce(prior, F.lit(0)).cast("bigint") + local
+        return F.coalesce(prior, F.lit(0)).cast("bigint") + F.coalesce(local, F.lit(0))
     if kind == "sum":
         return F.coalesce(prior + local, local, prior)
     if kind == "min":

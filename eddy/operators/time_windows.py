@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.timecols import bucket_of, floor_to
+from eddy.operators.materialize import checkpointed
 from eddy.operators.scan import prefix_scan, running_max
 
 
@@ -71,12 +72,13 @@ def with_gap_sessions(
     Sessions are found without sending a key to one task: the previous time of
     each row and the latest session start so far are running maxima computed by
     ``prefix_scan`` over time buckets of ``bucket_us``, so a session may span
-    any number of buckets.
+    any number of buckets. The start flags are checkpointed between the two
+    scans so the second one does not recompute the first.
     """
     t, prev, mark, b = "__eddy_t", "__eddy_prev", "__eddy_mark", "__eddy_sb"
     x = df.withColumn(t, time_us).withColumn(b, bucket_of(F.col(t), bucket_us))
     x = prefix_scan(x, [running_max(prev, t)], order=[t], bucket=b, keys=keys, exclusive=True)
     starts = F.col(prev).isNull() | (F.col(t) - F.col(prev) > F.lit(gap_us))
-    x = x.withColumn(mark, F.when(starts, F.col(t)))
+    x = checkpointed(x.withColumn(mark, F.when(starts, F.col(t))))
     x = prefix_scan(x, [running_max(session, mark)], order=[t], bucket=b, keys=keys, peers=True)
     return x.drop(t, prev, mark, b)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.timecols import bucket_of, duration_us, micros, utc_day
 from eddy.operators.joins import as_of_lookup, enrich_from_lookup, latest_versions
+from eddy.operators.materialize import checkpointed
 from eddy.operators.scan import prefix_scan, running_distinct
 from eddy.operators.time_windows import with_gap_sessions, with_tumbling_window
 from eddy.operators.watermarks import closed_at, with_feed_watermark
@@ -322,7 +323,7 @@ def watermarked_site_counts(
         delay_us=delay_us,
     )
     w = with_tumbling_window(wm, micros("event_time"), size_us)
-    flagged = w.withColumn("__late", closed_at(micros("window_end"), F.col("watermark_us")))
+    flagged = checkpointed(w.withColumn("__late", closed_at(micros("window_end"), F.col("watermark_us"))))
     n_late = flagged.where("__late").count()
     kept = flagged.where(~F.col("__late"))
     counts = kept.groupBy("website", "window_start", "window_end").agg(F.count(F.lit(1)).alias("hit_count"))

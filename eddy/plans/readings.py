@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.timecols import bucket_of, duration_us, micros
 from eddy.operators.count_windows import count_window_groups
+from eddy.operators.materialize import checkpointed
 from eddy.operators.time_windows import with_gap_sessions, with_sliding_windows, with_tumbling_window
 from eddy.operators.watermarks import closed_at, with_feed_watermark
 from eddy.sources.tables import read_table
@@ -69,7 +70,8 @@ def event_sliding(readings: DataFrame, size_us: int, slide_us: int, delay_us: in
 
 def _session_flags(readings: DataFrame, gap_us: int, delay_us: int) -> DataFrame:
     w = watermarked(readings, delay_us)
-    return w.withColumn("dropped", closed_at(F.col("event_us") + F.lit(gap_us), F.col("watermark_us")))
+    flagged = w.withColumn("dropped", closed_at(F.col("event_us") + F.lit(gap_us), F.col("watermark_us")))
+    return checkpointed(flagged)
 
 
 def event_sessions(
