@@ -229,3 +229,97 @@ def run_file_ingest(
 
     feed = file_listing_feed(spark, landing, max_files_per_trigger=max_files_per_trigger)
     run_available(feed.writeStream.foreachBatch(callback).option("checkpointLocation", checkpoint))
+
+
+# ---------------------------------------------------------------- watermarked windows
+
+
+def _latest_partition(spark: SparkSession, table: str, before: int) -> DataFrame | None:
+    """Rows of the newest ``batch_id`` partition below ``before``; None when there is none."""
+    rows = read_batches(spark, table, before=before)
+    if rows is None:
+        return None
+    last = rows.agg(F.max("batch_id")).first()[0]
+    return None if last is None else rows.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def run_watermarked_site_counts(
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    state_dir: str,
+    output: str,
+    size_us: int = 10_000_000,
+    delay_us: int = 3_500_000,
+    bucket_us: int = 60_000_000,
+) -> None:
+    """Hits per website and event-time window, emitted once the watermark passes each window.
+
+    The watermark a hit sees is the largest event time of all hits that arrived
+    before it (earlier micro-batches and earlier rows of its own batch, in
+    ``(arrival_time, hit_id)`` order) minus ``delay_us``; a hit whose window has
+    closed under it is dropped and counted. Between micro-batches the job keeps
+    the largest event time, the running drop count and the counts of windows not
+    yet emitted in ``state_dir``; every micro-batch overwrites its own
+    partitions, so a replayed batch changes nothing.
+    """
+    from eddy.functions.timecols import bucket_of, micros
+    from eddy.operators.time_windows import with_tumbling_window
+    from eddy.operators.watermarks import closed_at, with_feed_watermark
+
+    progress_table, open_table = f"{state_dir}/progress", f"{state_dir}/open"
+
+    def callback(batch: DataFrame, batch_id: int) -> None:
+        progress = _latest_partition(spark, progress_table, batch_id)
+        prev = progress.first() if progress is not None else None
+        prev_max = prev["max_event_us"] if prev else None
+        prev_late = prev["late_total"] if prev else 0
+
+        wm = with_feed_watermark(
+            batch, micros("event_time"), order=["arrival_time", "hit_id"],
+            bucket=bucket_of(micros("arrival_time"), bucket_us), delay_us=delay_us,
+        )
+        if prev_max is not None:
+            carried = F.lit(prev_max - delay_us)
+            wm = wm.withColumn("watermark_us", F.greatest(F.col("watermark_us"), carried))
+        w = with_tumbling_window(wm, micros("event_time"), size_us)
+        flagged = w.withColumn("__late", closed_at(micros("window_end"), F.col("watermark_us")))
+        stats = flagged.agg(F.max(micros("event_time")).alias("m"), F.count_if("__late").alias("late")).first()
+        known = [v for v in (prev_max, stats["m"]) if v is not None]
+        new_max = max(known) if known else None
+        fresh = (
+            flagged.where(~F.col("__late"))
+            .groupBy("website", "window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("hit_count"))
+        )
+        still_open = _latest_partition(spark, open_table, batch_id)
+        merged = fresh if still_open is None else fresh.unionByName(still_open)
+        merged = merged.groupBy("website", "window_start", "window_end").agg(F.sum("hit_count").alias("hit_count"))
+        if new_max is None:
+            done = F.lit(False)
+        else:
+            done = closed_at(micros("window_end"), F.lit(new_max - delay_us))
+        merged = merged.withColumn("__done", done)
+        write_batch(merged.where("__done").drop("__done"), output, batch_id)
+        write_batch(merged.where(~F.col("__done")).drop("__done"), open_table, batch_id)
+        state = spark.createDataFrame(
+            [(new_max, int(prev_late + stats["late"]))], "max_event_us bigint, late_total bigint"
+        )
+        write_batch(state, progress_table, batch_id)
+
+    feed = parquet_feed(spark, landing, SCHEMAS["web_hits"])
+    run_available(feed.writeStream.foreachBatch(callback).option("checkpointLocation", checkpoint))
+
+
+def close_watermarked_site_counts(spark: SparkSession, state_dir: str, output: str) -> DataFrame:
+    """At end of input: every emitted window plus the still-open ones, with the total dropped."""
+    emitted = read_batches(spark, output)
+    open_rows = _latest_partition(spark, f"{state_dir}/open", 2**62)
+    progress = _latest_partition(spark, f"{state_dir}/progress", 2**62)
+    late_total = progress.first()["late_total"] if progress is not None else 0
+    parts = [p for p in (emitted.drop("batch_id") if emitted is not None else None, open_rows) if p is not None]
+    if not parts:
+        return spark.createDataFrame([], "website string, window_start timestamp, window_end timestamp, "
+                                         "hit_count bigint, late_count bigint")
+    result = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return result.withColumn("late_count", F.lit(late_total).cast("bigint"))
