@@ -283,7 +283,8 @@ def run_watermarked_site_counts(
             carried = F.lit(prev_max - delay_us)
             wm = wm.withColumn("watermark_us", F.greatest(F.col("watermark_us"), carried))
         w = with_tumbling_window(wm, micros("event_time"), size_us)
-        flagged = w.withColumn("__late", closed_at(micros("window_end"), F.col("watermark_us")))
+        # One micro-batch is read three times below; keep it rather than rescan.
+        flagged = w.withColumn("__late", closed_at(micros("window_end"), F.col("watermark_us"))).persist()
         stats = flagged.agg(F.max(micros("event_time")).alias("m"), F.count_if("__late").alias("late")).first()
         known = [v for v in (prev_max, stats["m"]) if v is not None]
         new_max = max(known) if known else None
@@ -306,6 +307,7 @@ def run_watermarked_site_counts(
             [(new_max, int(prev_late + stats["late"]))], "max_event_us bigint, late_total bigint"
         )
         write_batch(state, progress_table, batch_id)
+        flagged.unpersist()
 
     feed = parquet_feed(spark, landing, SCHEMAS["web_hits"])
     run_available(feed.writeStream.foreachBatch(callback).option("checkpointLocation", checkpoint))
