@@ -347,7 +347,7 @@ def hits_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_and_reload(spark, read_hits(spark, base_dir), work_folder(spark, "hits-csv"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _WIN = """make_timestamp({ws}) AS window_start, make_timestamp({ws} + {size}) AS window_end"""
 
@@ -450,7 +450,7 @@ HITS_CSV_EXPORT_DUCKDB = """
 SELECT hit_id, visitor_id, client_ip, user_agent, country, website, time_spent, event_time, arrival_time FROM web_hits
 """
 
-# Exact distinct visitors per website and hour, the figure the estimate is judged against.
+# Exact distinct visitors per website and hour, the figure the estimate is measured against.
 EXACT_HOURLY_VISITORS_DUCKDB = """
 WITH h AS (SELECT *, epoch_us(event_time) - epoch_us(event_time) % 3600000000 AS ws FROM web_hits
            WHERE visitor_id IS NOT NULL)

@@ -70,7 +70,7 @@ def number_iterate_to_target(spark: SparkSession, base_dir: str) -> DataFrame:
     return iterate_to_target(read_numbers(spark, base_dir))[0]
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _PARSED_DUCKDB = """
 WITH p AS (SELECT line_no, text,

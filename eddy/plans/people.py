@@ -51,7 +51,7 @@ def run_person_join(
     return joined
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 PERSON_LOCATION_JOIN_DUCKDB = """
 SELECT n.person_id, n.name, p.state FROM person_names n JOIN person_places p ON n.person_id = p.person_id

@@ -191,7 +191,7 @@ def value_count_window_reduce(
     return groups.select("sensor_key", "group_index", reduced.alias("reduced"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _WM_DUCKDB = """
 WITH r AS (SELECT *, ts_ms * 1000 AS ev FROM sensor_readings WHERE reading IS NOT NULL),

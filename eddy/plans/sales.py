@@ -294,7 +294,7 @@ def sales_ingest_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate_sales(read_sales(spark, base_dir))[0]
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # DuckDB statements over the raw tables registered as views under their own
 # names; tests compare each query above with its statement.
 

@@ -90,7 +90,7 @@ def write_headcount_lines(headcount: DataFrame, path: str, mode: str = "errorife
     write_lines(tuple_lines(headcount, "dept", "headcount"), path, mode)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 EMPLOYEE_RECORDS_CLEAN_DUCKDB = """
 SELECT line_no, emp_id, name, role, dept,
