@@ -203,7 +203,9 @@ def test_parity_routes_negative_odd(spark):
 def test_as_of_lookup_both_paths(spark):
     import datetime as dt
 
-    t = lambda s: dt.datetime(2026, 5, 1) + dt.timedelta(seconds=s)
+    def t(s):
+        return dt.datetime(2026, 5, 1) + dt.timedelta(seconds=s)
+
     events = spark.createDataFrame([(1, "X", t(1)), (3, "X", t(3)), (5, "X", t(5)), (6, "Y", t(6))],
                                    "id long, k string, at timestamp")
     versions = spark.createDataFrame([("X", "A", t(2)), ("X", "B", t(4)), ("X", "C", t(4))],
