@@ -457,3 +457,31 @@ WITH h AS (SELECT *, epoch_us(event_time) - epoch_us(event_time) % 3600000000 AS
 SELECT website, """ + _WIN.format(ws="ws", size=3600000000) + """, count(DISTINCT visitor_id) AS exact_visitors
 FROM h GROUP BY website, ws
 """
+
+
+# ---------------------------------------------------------------- jobs writing outputs
+
+
+def enriched_as_lines(enriched: DataFrame) -> DataFrame:
+    """Enriched hits as text lines ``hit_id,website,enriched_country``."""
+    return enriched.select(
+        F.concat_ws(",", F.col("hit_id").cast("string"), "website", "enriched_country").alias("value")
+    )
+
+
+def run_domestic_report(spark: SparkSession, base_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write every hit enriched with its country line as text, and the domestic counts,
+    maximum, minimum and windowed distinct records as separate outputs."""
+    from eddy.sources.text import write_lines
+
+    all_hits = read_hits(spark, base_dir)
+    write_lines(enriched_as_lines(country_enrich(all_hits, read_lookup(spark, base_dir))), f"{out_dir}/enriched", mode)
+    domestic = domestic_hits(all_hits).persist()
+    try:
+        counts = site_window_counts(domestic, DOMESTIC_WINDOW_US)
+        counts.write.mode(mode).parquet(f"{out_dir}/counts")
+        rewindow_extreme(counts, DOMESTIC_WINDOW_US, True, "max_hits").write.mode(mode).parquet(f"{out_dir}/max")
+        rewindow_extreme(counts, DOMESTIC_WINDOW_US, False, "min_hits").write.mode(mode).parquet(f"{out_dir}/min")
+        site_window_distinct_records(domestic, DOMESTIC_WINDOW_US).write.mode(mode).parquet(f"{out_dir}/distinct")
+    finally:
+        domestic.unpersist()

@@ -88,3 +88,10 @@ NUMBER_ITERATE_TO_TARGET_DUCKDB = _PARSED_DUCKDB + """
 SELECT line_no, CAST(value AS BIGINT) AS seed, CAST(10 AS BIGINT) AS final_value, CAST(10 - value AS BIGINT) AS steps
 FROM p WHERE value IS NOT NULL AND value <= 10
 """
+
+
+def run_iterate_to_target(spark: SparkSession, base_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write the terminating seeds and, separately, the report of seeds that never terminate."""
+    done, never = iterate_to_target(read_numbers(spark, base_dir))
+    done.write.mode(mode).parquet(f"{out_dir}/reached")
+    never.write.mode(mode).parquet(f"{out_dir}/never_terminating")

@@ -53,12 +53,21 @@ def _window_totals(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def event_tumbling(readings: DataFrame, size_us: int, delay_us: int = 0, keys: list[str] | None = None) -> DataFrame:
-    """Sum and count per tumbling event-time window, dropping readings whose window had closed."""
+def event_tumbling_split(
+    readings: DataFrame, size_us: int, delay_us: int = 0, keys: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Sum and count per tumbling event-time window, and the readings dropped because
+    their window had already closed under the watermark they saw."""
     keys = keys or []
     w = with_tumbling_window(watermarked(readings, delay_us), F.col("event_us"), size_us)
-    kept = w.where(~closed_at(micros("window_end"), F.col("watermark_us")))
-    return _window_totals(kept, keys)
+    closed = closed_at(micros("window_end"), F.col("watermark_us"))
+    dropped = w.where(closed).select("seq", "sensor_key", "ts_ms", "reading", "window_start", "watermark_us")
+    return _window_totals(w.where(~closed), keys), dropped
+
+
+def event_tumbling(readings: DataFrame, size_us: int, delay_us: int = 0, keys: list[str] | None = None) -> DataFrame:
+    """Sum and count per tumbling event-time window, dropping readings whose window had closed."""
+    return event_tumbling_split(readings, size_us, delay_us, keys)[0]
 
 
 def event_sliding(readings: DataFrame, size_us: int, slide_us: int, delay_us: int = 0) -> DataFrame:
@@ -273,3 +282,28 @@ SELECT sensor_key, CAST(group_index AS BIGINT) AS group_index, values_text, tota
 VALUE_COUNT_WINDOW_REDUCE_DUCKDB = _GROUPS_DUCKDB + """
 SELECT sensor_key, CAST(group_index AS BIGINT) AS group_index, total AS reduced FROM g WHERE c = 10
 """
+
+
+# ---------------------------------------------------------------- jobs writing outputs
+
+
+def window_totals_as_lines(totals: DataFrame) -> DataFrame:
+    """Window results as text lines ``start_ms,end_ms,total,count``."""
+    return totals.select(
+        F.concat_ws(
+            ",",
+            F.unix_millis("window_start").cast("string"),
+            F.unix_millis("window_end").cast("string"),
+            F.col("total").cast("string"),
+            F.col("reading_count").cast("string"),
+        ).alias("value")
+    )
+
+
+def run_event_windows(spark: SparkSession, base_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
+    """Whole-feed 5 s window totals as text lines, and the dropped late readings in their own output."""
+    from eddy.sources.text import write_lines
+
+    totals, dropped = event_tumbling_split(read_readings(spark, base_dir), duration_us(5, "s"))
+    write_lines(window_totals_as_lines(totals), f"{out_dir}/windows", mode)
+    dropped.write.mode(mode).parquet(f"{out_dir}/late")

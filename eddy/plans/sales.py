@@ -400,3 +400,39 @@ WITH c AS (
 SELECT seq, CAST(d AS DATE) AS sale_date, m AS month, category, product, profit
 FROM c WHERE d IS NOT NULL AND m IS NOT NULL AND profit IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- jobs writing outputs
+
+
+def run_rolling_outputs(spark: SparkSession, base_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
+    """Compute the rolling aggregates once and write sum, min, min-by, max and max-by as five outputs."""
+    rolling = rolling_aggregates(read_sales(spark, base_dir)).persist()
+    try:
+        outputs = {
+            "sum": ["seq", "month", "first_sale_date", "first_category", "first_product", "running_sum"],
+            "min": ["seq", "month", "first_sale_date", "first_category", "first_product", "running_min"],
+            "min_by": ["seq", "month", "running_min", "min_seq", "min_product"],
+            "max": ["seq", "month", "first_sale_date", "first_category", "first_product", "running_max"],
+            "max_by": ["seq", "month", "running_max", "max_seq", "max_product"],
+        }
+        for name, cols in outputs.items():
+            rolling.select(*cols).write.mode(mode).parquet(f"{out_dir}/{name}")
+    finally:
+        rolling.unpersist()
+
+
+def run_sales_ingest(spark: SparkSession, base_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write valid sales to a typed table and rejected ones, with their reason, to a quarantine."""
+    valid, rejected = validate_sales(read_sales(spark, base_dir))
+    valid.write.mode(mode).parquet(f"{out_dir}/sales")
+    rejected.write.mode(mode).parquet(f"{out_dir}/quarantine")
+
+
+def run_profit_by_month_sql(
+    spark: SparkSession, base_dir: str, out_path: str, category: str = "Category5", mode: str = "errorifexists"
+) -> None:
+    """Run the SQL category totals and write the typed records as text lines."""
+    from eddy.sources.text import write_lines
+
+    write_lines(month_totals_as_lines(profit_by_month_sql(spark, base_dir, category)), out_path, mode)
