@@ -30,8 +30,9 @@ DOMESTIC_WINDOW_US = duration_us(10, "s")
 HOUR_US = duration_us(1, "h")
 # Arrival-time bucket of the running scans over the feed.
 FEED_BUCKET_US = duration_us(1, "min")
-# Event-time bucket of the visitor-session scan.
-SESSION_BUCKET_US = duration_us(6, "h")
+# Event-time bucket of the visitor-session scan: a crawler holding a large share
+# of all hits is still split into ten-minute slices.
+SESSION_BUCKET_US = duration_us(10, "min")
 # Log2 of the register count of the HyperLogLog sketches behind the approximate
 # distinct counts: a relative standard error of about 0.8%, and small sets are
 # kept as exact coupon lists until they grow.
