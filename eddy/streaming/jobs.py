@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.parsing import strict_long
 from eddy.functions.timecols import utc_day
@@ -45,6 +46,19 @@ def run_count_windows(spark: SparkSession, landing: str, checkpoint: str, output
     run_available(_file_sink(count_window_stream(feed, n), checkpoint), output)
 
 
+def start_count_windows(
+    spark: SparkSession, landing: str, checkpoint: str, output: str, n: int = 10, every: str = "1 second"
+) -> StreamingQuery:
+    """Start the count-window job as a long-running query that checkpoints every ``every``.
+
+    Stopping the returned query keeps its checkpoint; starting again with the
+    same folders resumes from the last committed micro-batch, with unfinished
+    groups still pending in state.
+    """
+    feed = parquet_feed(spark, landing, SCHEMAS["sensor_readings"])
+    return _file_sink(count_window_stream(feed, n), checkpoint).trigger(processingTime=every).start(output)
+
+
 def run_headcount(
     spark: SparkSession, landing: str, excluded: DataFrame, checkpoint: str, output: str
 ) -> None:

@@ -132,3 +132,17 @@ def test_running_counts_keep_last_update(spark):
     updates = read_batches(spark, f["out"])
     assert updates.where(F.col("batch_id") == 1).count() == 2
     assert sorted(tuple(r) for r in jobs.final_counts(spark, f["out"], "website").collect()) == [("a", 3), ("b", 1)]
+
+
+def test_long_running_count_windows_stop_and_resume(spark):
+    f = _folders()
+    _land(spark, _readings(range(1, 16)), "sensor_readings", f["landing"])
+    query = jobs.start_count_windows(spark, f["landing"], f["ckpt"], f["out"], 10)
+    query.processAllAvailable()
+    query.stop()
+    _land(spark, _readings(range(16, 31)), "sensor_readings", f["landing"])
+    query = jobs.start_count_windows(spark, f["landing"], f["ckpt"], f["out"], 10)
+    query.processAllAvailable()
+    query.stop()
+    got = sorted((r.group_index, r.total) for r in spark.read.parquet(f["out"]).collect())
+    assert got == [(0, 55), (1, 155), (2, 255)]
