@@ -46,12 +46,20 @@ def read_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def is_home(home: str = HOME_COUNTRY) -> Column:
-    """Exact match of the home country; null, other case or padding are not home."""
-    return F.coalesce(F.col("country") == F.lit(home), F.lit(False))
+    """Exact match of the home country; null, other case or padding are not home.
+
+    Written as a plain comparison so the Parquet scan can skip row groups.
+    """
+    return F.col("country") == F.lit(home)
+
+
+def is_abroad(home: str = HOME_COUNTRY) -> Column:
+    """Anything but the exact home country, a null country included."""
+    return F.col("country").isNull() | (F.col("country") != F.lit(home))
 
 
 def abroad_hits(hits: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
-    return hits.where(~is_home(home))
+    return hits.where(is_abroad(home))
 
 
 def domestic_hits(hits: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
