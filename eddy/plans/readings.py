@@ -124,6 +124,27 @@ def late_rows(readings: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFr
     )
 
 
+def lateness_profile(readings: DataFrame) -> DataFrame:
+    """Per sensor key: readings, how many arrived behind the event-time frontier of
+    the feed (the largest event time already seen), and the worst such lag.
+
+    The figures guide the choice of a watermark delay: a delay at least the
+    largest lag keeps every reading.
+    """
+    w = watermarked(readings, 0)
+    behind = F.col("event_us") < F.col("watermark_us")
+    lag_ms = F.floor((F.col("watermark_us") - F.col("event_us")) / F.lit(1000)).cast("bigint")
+    return w.groupBy("sensor_key").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(behind).alias("late_readings"),
+        F.max(F.when(behind, lag_ms)).alias("max_lateness_ms"),
+    )
+
+
+def readings_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lateness_profile(read_readings(spark, base_dir))
+
+
 def readings_event_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
     return event_tumbling(read_readings(spark, base_dir), duration_us(5, "s"))
 
@@ -208,6 +229,13 @@ m AS (SELECT *, max(ev) OVER (ORDER BY arrival_time, seq ROWS BETWEEN UNBOUNDED
       FROM r)
 """
 
+READINGS_LATENESS_PROFILE_DUCKDB = _WM_DUCKDB.format(delay=0) + """
+SELECT sensor_key, count(*) AS readings,
+       count(*) FILTER (WHERE wm IS NOT NULL AND ev < wm) AS late_readings,
+       CAST(max(CASE WHEN wm IS NOT NULL AND ev < wm THEN (wm - ev) // 1000 END) AS BIGINT) AS max_lateness_ms
+FROM m GROUP BY sensor_key
+"""
+
 READINGS_EVENT_TUMBLING_DUCKDB = _WM_DUCKDB.format(delay=0) + """,
 w AS (SELECT *, ev - (ev % 5000000) AS ws FROM m)
 SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end,
