@@ -107,7 +107,7 @@ def site_window_distinct_records(hits: DataFrame, size_us: int) -> DataFrame:
     )
 
 
-def running_distinct_records(hits: DataFrame) -> DataFrame:
+def running_distinct_records(hits: DataFrame, bucket_us: int = FEED_BUCKET_US) -> DataFrame:
     """Per hit in arrival order: distinct records seen so far on its website.
 
     Copies share ``(arrival_time, hit_id)``, so the count is the dense rank of
@@ -119,7 +119,7 @@ def running_distinct_records(hits: DataFrame) -> DataFrame:
         [running_distinct("distinct_so_far")],
         keys=["website"],
         order=["arrival_time", "hit_id"],
-        bucket=bucket_of(micros("arrival_time"), FEED_BUCKET_US),
+        bucket=bucket_of(micros("arrival_time"), bucket_us),
     )
     return scanned.select("website", "hit_id", "arrival_time", "distinct_so_far")
 
@@ -249,14 +249,16 @@ def hits_evolving_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sessions and summaries
 
 
-def visitor_sessions(hits: DataFrame, gap_us: int = duration_us(30, "min")) -> DataFrame:
+def visitor_sessions(
+    hits: DataFrame, gap_us: int = duration_us(30, "min"), bucket_us: int = SESSION_BUCKET_US
+) -> DataFrame:
     """Per visitor, sessions of event time split by gaps over ``gap_us``.
 
     Copies count once and hits without a visitor are ignored. A visitor with a
     huge share of the hits is spread over event-time buckets.
     """
     h = redeliveries_removed(hits).where(F.col("visitor_id").isNotNull())
-    labelled = with_gap_sessions(h, micros("event_time"), gap_us, keys=["visitor_id"], bucket_us=SESSION_BUCKET_US)
+    labelled = with_gap_sessions(h, micros("event_time"), gap_us, keys=["visitor_id"], bucket_us=bucket_us)
     return labelled.groupBy("visitor_id", "session_start_us").agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
@@ -316,7 +318,10 @@ def daily_distinct_visitors_approx(hits: DataFrame) -> DataFrame:
 
 
 def watermarked_site_counts(
-    hits: DataFrame, size_us: int = DOMESTIC_WINDOW_US, delay_us: int = duration_us(3500, "ms")
+    hits: DataFrame,
+    size_us: int = DOMESTIC_WINDOW_US,
+    delay_us: int = duration_us(3500, "ms"),
+    bucket_us: int = FEED_BUCKET_US,
 ) -> DataFrame:
     """Hits per website and event-time window under a per-hit watermark.
 
@@ -328,7 +333,7 @@ def watermarked_site_counts(
         hits,
         micros("event_time"),
         order=["arrival_time", "hit_id"],
-        bucket=bucket_of(micros("arrival_time"), FEED_BUCKET_US),
+        bucket=bucket_of(micros("arrival_time"), bucket_us),
         delay_us=delay_us,
     )
     w = with_tumbling_window(wm, micros("event_time"), size_us)

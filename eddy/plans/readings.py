@@ -35,14 +35,14 @@ def _event_us() -> Column:
     return F.col("ts_ms") * F.lit(1000)
 
 
-def watermarked(readings: DataFrame, delay_us: int = 0) -> DataFrame:
+def watermarked(readings: DataFrame, delay_us: int = 0, bucket_us: int = FEED_BUCKET_US) -> DataFrame:
     """Non-null readings with ``event_us`` and the ``watermark_us`` each one saw."""
     r = readings.where(F.col("reading").isNotNull()).withColumn("event_us", _event_us())
     return with_feed_watermark(
         r,
         F.col("event_us"),
         order=["arrival_time", "seq"],
-        bucket=bucket_of(micros("arrival_time"), FEED_BUCKET_US),
+        bucket=bucket_of(micros("arrival_time"), bucket_us),
         delay_us=delay_us,
     )
 
@@ -84,7 +84,11 @@ def _session_flags(readings: DataFrame, gap_us: int, delay_us: int) -> DataFrame
 
 
 def event_sessions(
-    readings: DataFrame, gap_us: int, delay_us: int = 0, keys: list[str] | None = None
+    readings: DataFrame,
+    gap_us: int,
+    delay_us: int = 0,
+    keys: list[str] | None = None,
+    bucket_us: int = SESSION_BUCKET_US,
 ) -> tuple[DataFrame, DataFrame]:
     """Sessions of kept readings split by event-time gaps over ``gap_us``, and the dropped rows.
 
@@ -94,7 +98,7 @@ def event_sessions(
     keys = keys or []
     flagged = _session_flags(readings, gap_us, delay_us)
     kept = flagged.where(~F.col("dropped"))
-    labelled = with_gap_sessions(kept, F.col("event_us"), gap_us, keys=keys, bucket_us=SESSION_BUCKET_US)
+    labelled = with_gap_sessions(kept, F.col("event_us"), gap_us, keys=keys, bucket_us=bucket_us)
     sessions = labelled.groupBy(*keys, "session_start_us").agg(
         F.max("event_us").alias("__last"),
         F.sum("reading").alias("total"),

@@ -27,8 +27,8 @@ def read_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sale_records")
 
 
-def _feed_bucket() -> Column:
-    return bucket_of(micros("arrival_time"), SCAN_BUCKET_US)
+def _feed_bucket(bucket_us: int = SCAN_BUCKET_US) -> Column:
+    return bucket_of(micros("arrival_time"), bucket_us)
 
 
 # ---------------------------------------------------------------- category totals
@@ -93,7 +93,7 @@ def month_totals_as_lines(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- rolling aggregates
 
 
-def rolling_aggregates(sales: DataFrame) -> DataFrame:
+def rolling_aggregates(sales: DataFrame, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
     """Per month and sale in feed order: running sum, min, max, arg-min and arg-max.
 
     Sales with a null profit are skipped. On ties the earliest sale holds the
@@ -111,7 +111,7 @@ def rolling_aggregates(sales: DataFrame) -> DataFrame:
         ],
         keys=["month"],
         order=["arrival_time", "seq"],
-        bucket=_feed_bucket(),
+        bucket=_feed_bucket(bucket_us),
     )
     return scanned.select(
         "seq",
@@ -133,7 +133,7 @@ def sales_rolling_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling_aggregates(read_sales(spark, base_dir))
 
 
-def rolling_mean(sales: DataFrame) -> DataFrame:
+def rolling_mean(sales: DataFrame, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
     """Per month and sale in feed order: running count and mean profit (64-bit sums)."""
     s = sales.where(F.col("profit").isNotNull())
     scanned = prefix_scan(
@@ -141,7 +141,7 @@ def rolling_mean(sales: DataFrame) -> DataFrame:
         [running_sum("__sum", F.col("profit").cast("bigint")), running_count("running_count")],
         keys=["month"],
         order=["arrival_time", "seq"],
-        bucket=_feed_bucket(),
+        bucket=_feed_bucket(bucket_us),
     )
     return scanned.select(
         "seq",
@@ -155,7 +155,7 @@ def sales_rolling_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling_mean(read_sales(spark, base_dir))
 
 
-def count_trigger(sales: DataFrame, n: int = 5) -> DataFrame:
+def count_trigger(sales: DataFrame, n: int = 5, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
     """On every ``n``-th sale of a month: cumulative profit and count, never reset,
     with the month's first sale's fields."""
     s = sales.where(F.col("profit").isNotNull()).withColumn("__at", micros("arrival_time"))
@@ -168,7 +168,7 @@ def count_trigger(sales: DataFrame, n: int = 5) -> DataFrame:
         ],
         keys=["month"],
         order=["arrival_time", "seq"],
-        bucket=_feed_bucket(),
+        bucket=_feed_bucket(bucket_us),
     )
     return scanned.where(F.col("running_count") % n == 0).select(
         "month",
@@ -235,11 +235,13 @@ def sales_arrival_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
     return arrival_sliding(read_sales(spark, base_dir))
 
 
-def arrival_sessions(sales: DataFrame, gap_us: int = duration_us(1, "s")) -> DataFrame:
+def arrival_sessions(
+    sales: DataFrame, gap_us: int = duration_us(1, "s"), bucket_us: int = SCAN_BUCKET_US
+) -> DataFrame:
     """Per month, bursts of arrivals split by gaps over ``gap_us``: sum, count, first sale."""
     s = sales.where(F.col("profit").isNotNull())
     labelled = with_gap_sessions(
-        s, micros("arrival_time"), gap_us, keys=["month"], bucket_us=SCAN_BUCKET_US
+        s, micros("arrival_time"), gap_us, keys=["month"], bucket_us=bucket_us
     )
     grouped = labelled.groupBy("month", "session_start_us").agg(
         F.max(micros("arrival_time")).alias("__last"), *_window_summary([])

@@ -58,14 +58,14 @@ def kept_lines(employees: DataFrame, excluded: DataFrame) -> DataFrame:
     return exclude_listed(employees, excluded, "emp_id")
 
 
-def running_headcount(kept: DataFrame) -> DataFrame:
+def running_headcount(kept: DataFrame, line_bucket: int = LINE_BUCKET) -> DataFrame:
     """Per kept line in file order: the department's count of kept lines so far."""
     scanned = prefix_scan(
         kept,
         [running_count("headcount")],
         keys=["dept"],
         order=["line_no"],
-        bucket=F.floor(F.col("line_no") / F.lit(LINE_BUCKET)),
+        bucket=F.floor(F.col("line_no") / F.lit(line_bucket)),
     )
     return scanned.select("line_no", "dept", "headcount")
 
