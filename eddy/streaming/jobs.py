@@ -23,6 +23,10 @@ from eddy.streaming.sinks import batch_table_writer, latest_updates, read_batche
 from eddy.streaming.stateful import count_window_stream, headcount_stream, rolling_profit_stream
 
 
+# Layout column of the merged hit table: the UTC day of the hit's event time.
+EVENT_DAY = "event_day"
+
+
 def _file_sink(df: DataFrame, checkpoint: str):
     return df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
 
@@ -189,20 +193,32 @@ def run_daily_visitors_approx(
 def run_dedupe_merge(spark: SparkSession, landing: str, checkpoint: str, target: str, key: str = "hit_id") -> None:
     """Merge each increment of hits into ``target``: insert new ids, keep existing rows.
 
-    A replayed increment compares only with earlier batches and overwrites its
-    own partition, so rerunning it changes nothing.
+    Copies of a hit share its event time, so the target is laid out by UTC
+    event day inside each batch partition, and an increment compares only with
+    the days it touches instead of the whole table. A replayed increment
+    compares only with earlier batches and overwrites its own partition, so
+    rerunning it changes nothing.
     """
 
-    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        fresh = batch.dropDuplicates([key])
+    def callback(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates([key]).withColumn(EVENT_DAY, utc_day("event_time"))
         existing = read_batches(spark, target, before=batch_id)
         if existing is not None:
-            fresh = fresh.join(existing.select(key), key, "left_anti")
-        return {target: fresh}
+            days = [r[0] for r in fresh.select(EVENT_DAY).distinct().collect()]
+            touched = F.col(EVENT_DAY).isin([d for d in days if d is not None])
+            if None in days:
+                touched = touched | F.col(EVENT_DAY).isNull()
+            fresh = fresh.join(existing.where(touched).select(key), key, "left_anti")
+        fresh.write.mode("overwrite").partitionBy(EVENT_DAY).parquet(f"{target}/batch_id={batch_id}")
 
     feed = parquet_feed(spark, landing, SCHEMAS["web_hits"])
-    writer = feed.writeStream.foreachBatch(batch_table_writer(outputs)).option("checkpointLocation", checkpoint)
-    run_available(writer)
+    run_available(feed.writeStream.foreachBatch(callback).option("checkpointLocation", checkpoint))
+
+
+def merged_hits(spark: SparkSession, target: str) -> DataFrame | None:
+    """The merged hit table without its layout columns."""
+    rows = read_batches(spark, target)
+    return None if rows is None else rows.drop("batch_id", EVENT_DAY)
 
 
 def _type_map(schema: T.StructType) -> dict[str, str]:

@@ -69,7 +69,9 @@ def test_dedupe_merge_is_idempotent(spark):
     _land(spark, [_hit(2, 2), _hit(3, 3)], "web_hits", f["landing"])
     jobs.run_dedupe_merge(spark, f["landing"], f["ckpt"], f["out"])
     jobs.run_dedupe_merge(spark, f["landing"], f["ckpt"], f["out"])
-    assert sorted(r.hit_id for r in read_batches(spark, f["out"]).collect()) == [1, 2, 3]
+    merged = jobs.merged_hits(spark, f["out"])
+    assert sorted(r.hit_id for r in merged.collect()) == [1, 2, 3]
+    assert merged.columns == [fld.name for fld in SCHEMAS["web_hits"].fields]
 
 
 def test_file_ingest_reports_drifted_files(spark):
