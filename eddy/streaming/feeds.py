@@ -7,6 +7,9 @@ exactly where it left off without rereading files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,9 +47,39 @@ def file_listing_feed(
     return reader.load(folder).select("path", "modificationTime", "length")
 
 
-def run_available(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
-    """Process everything available now, in as many micro-batches as configured, then stop."""
-    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a stateful query with ``partitions`` state partitions, then restore the session.
+
+    The count is fixed when a query first starts and kept in its checkpoint;
+    a keyed state with few keys (months, departments) needs few partitions.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if partitions is None:
+        yield
+        return
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def run_available(
+    writer: DataStreamWriter, path: str | None = None, spark: SparkSession | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Process everything available now, in as many micro-batches as configured, then stop.
+
+    With ``spark`` and ``partitions`` the query starts with that many state partitions.
+    """
+    writer = writer.trigger(availableNow=True)
+    if spark is not None and partitions is not None:
+        with state_partitions(spark, partitions):
+            query = writer.start(path) if path else writer.start()
+    else:
+        query = writer.start(path) if path else writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -34,20 +34,25 @@ def _file_sink(df: DataFrame, checkpoint: str):
 # ---------------------------------------------------------------- per-record state
 
 
-def run_rolling_profit(spark: SparkSession, landing: str, checkpoint: str, output: str) -> None:
+def run_rolling_profit(
+    spark: SparkSession, landing: str, checkpoint: str, output: str, state_partitions: int | None = None
+) -> None:
     """Running profit sum, count and mean per month, one row per sale, appended to ``output``."""
     feed = parquet_feed(spark, landing, SCHEMAS["sale_records"])
-    run_available(_file_sink(rolling_profit_stream(feed), checkpoint), output)
+    run_available(_file_sink(rolling_profit_stream(feed), checkpoint), output, spark, state_partitions)
 
 
-def run_count_windows(spark: SparkSession, landing: str, checkpoint: str, output: str, n: int = 10) -> None:
+def run_count_windows(
+    spark: SparkSession, landing: str, checkpoint: str, output: str, n: int = 10,
+    state_partitions: int | None = None,
+) -> None:
     """Sums of complete groups of ``n`` readings per sensor key, appended to ``output``.
 
     For a long-running deployment use ``trigger(processingTime="1 second")``:
     state is checkpointed every micro-batch and checkpoints are kept on cancel.
     """
     feed = parquet_feed(spark, landing, SCHEMAS["sensor_readings"])
-    run_available(_file_sink(count_window_stream(feed, n), checkpoint), output)
+    run_available(_file_sink(count_window_stream(feed, n), checkpoint), output, spark, state_partitions)
 
 
 def start_count_windows(
@@ -64,7 +69,8 @@ def start_count_windows(
 
 
 def run_headcount(
-    spark: SparkSession, landing: str, excluded: DataFrame, checkpoint: str, output: str
+    spark: SparkSession, landing: str, excluded: DataFrame, checkpoint: str, output: str,
+    state_partitions: int | None = None,
 ) -> None:
     """Running department headcount of employee lines not on a fixed exclusion list.
 
@@ -73,7 +79,7 @@ def run_headcount(
     feed = parquet_feed(spark, landing, SCHEMAS["employee_records"])
     ids = broadcast_if_small(excluded.select("emp_id").where("emp_id IS NOT NULL").distinct())
     kept = feed.join(ids, "emp_id", "left_anti")
-    run_available(_file_sink(headcount_stream(kept), checkpoint), output)
+    run_available(_file_sink(headcount_stream(kept), checkpoint), output, spark, state_partitions)
 
 
 # ---------------------------------------------------------------- durable file output
@@ -132,7 +138,8 @@ def run_line_feed_parse(
 
 
 def run_running_counts(
-    spark: SparkSession, feed: DataFrame, key: str, checkpoint: str, updates_table: str
+    spark: SparkSession, feed: DataFrame, key: str, checkpoint: str, updates_table: str,
+    state_partitions: int | None = None,
 ) -> None:
     """Running row count per ``key``; each micro-batch stores only the keys it changed."""
 
@@ -145,7 +152,7 @@ def run_running_counts(
         .foreachBatch(batch_table_writer(outputs))
         .option("checkpointLocation", checkpoint)
     )
-    run_available(writer)
+    run_available(writer, None, spark, state_partitions)
 
 
 def final_counts(spark: SparkSession, updates_table: str, key: str) -> DataFrame:
@@ -160,6 +167,7 @@ def run_daily_visitors_approx(
     updates_table: str,
     lg_k: int = 14,
     lateness: str = "2 days",
+    state_partitions: int | None = None,
 ) -> None:
     """Approximate distinct visitors per website and UTC day, updated as hits arrive.
 
@@ -184,7 +192,7 @@ def run_daily_visitors_approx(
         .foreachBatch(batch_table_writer(outputs))
         .option("checkpointLocation", checkpoint)
     )
-    run_available(writer)
+    run_available(writer, None, spark, state_partitions)
 
 
 # ---------------------------------------------------------------- merge and ingest

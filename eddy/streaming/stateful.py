@@ -14,14 +14,20 @@ order; within a micro-batch rows are sorted by the order columns.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The per-key functions below run in Python workers. Ship them by value so the
+# workers need only pandas and numpy, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROLLING_OUTPUT = T.StructType(
     [
         T.StructField("seq", T.LongType()),
