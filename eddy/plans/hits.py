@@ -67,9 +67,14 @@ def domestic_hits(hits: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
 
 
 def redeliveries_removed(hits: DataFrame) -> DataFrame:
-    """One row per ``hit_id``. Copies collapse map-side before the shuffle, so a
-    hit redelivered many times costs one row per task."""
-    return hits.dropDuplicates(["hit_id"])
+    """One row per ``hit_id``.
+
+    A redelivery is an exact copy of its hit, so removing duplicate rows keeps
+    one row per id; grouping by every column runs as a hash aggregation that
+    collapses copies map-side, so a hit redelivered many times costs one row
+    per task. (Keeping the first row per id instead would sort every row.)
+    """
+    return hits.distinct()
 
 
 # ---------------------------------------------------------------- per-site arrival windows
