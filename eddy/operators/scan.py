@@ -140,6 +140,11 @@ def prefix_scan(
 
     base = df if named_bucket else df.withColumn(b, bucket)
     base = base.where(reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in part]))
+    if any(agg.kind == "rank" for agg in aggs):
+        # Distinct totals need the rows of a bucket together. Placing them
+        # explicitly lets the window and the totals share one partitioning;
+        # when both read the same columns Spark also reuses the shuffle itself.
+        base = base.repartition(*part)
     local_df = base.select("*", *local_cols)
     # Bucket totals come straight from the input: a second scan whose partial
     # aggregation ships one row per (keys, bucket) and task, far less than a
