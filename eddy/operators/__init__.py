@@ -1 +1,36 @@
 """DataFrame operators: each takes and returns a DataFrame and works with ``df.transform``."""
+
+from eddy.operators.count_windows import count_window_groups, every_nth, with_positions
+from eddy.operators.custom import fold_bounded_groups, process_windows
+from eddy.operators.iterate import IterationLimitReached, iterate_affine, iterate_until
+from eddy.operators.joins import (
+    as_of_lookup,
+    broadcast_if_small,
+    enrich_from_lookup,
+    exclude_listed,
+    fits_broadcast,
+    hinted_join,
+    latest_versions,
+)
+from eddy.operators.materialize import checkpointed
+from eddy.operators.routing import select_route, with_route_labels
+from eddy.operators.scan import (
+    RunningAgg,
+    prefix_scan,
+    running_count,
+    running_distinct,
+    running_max,
+    running_min,
+    running_sum,
+)
+from eddy.operators.time_windows import with_gap_sessions, with_sliding_windows, with_tumbling_window
+from eddy.operators.watermarks import closed_at, with_feed_watermark
+
+__all__ = [
+    "IterationLimitReached", "RunningAgg", "as_of_lookup", "broadcast_if_small", "checkpointed", "closed_at",
+    "count_window_groups", "enrich_from_lookup", "every_nth", "exclude_listed", "fits_broadcast",
+    "fold_bounded_groups", "hinted_join", "iterate_affine", "iterate_until", "latest_versions", "prefix_scan",
+    "process_windows", "running_count", "running_distinct", "running_max", "running_min", "running_sum",
+    "select_route", "with_feed_watermark", "with_gap_sessions", "with_positions", "with_route_labels",
+    "with_sliding_windows", "with_tumbling_window",
+]
