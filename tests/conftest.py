@@ -17,6 +17,7 @@ def spark():
         shuffle_partitions=8,
         app_name="eddy-tests",
         checkpoint_dir=tempfile.mkdtemp(prefix="eddy-ckpt-"),
+        extra_conf={"spark.driver.memory": "6g"},
     )
     yield session
 
