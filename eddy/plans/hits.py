@@ -263,6 +263,8 @@ def visitor_sessions(
     huge share of the hits is spread over event-time buckets.
     """
     h = redeliveries_removed(hits).where(F.col("visitor_id").isNotNull())
+    # Only these columns are materialised between the two session scans.
+    h = h.select("visitor_id", "event_time", "website", "time_spent")
     labelled = with_gap_sessions(h, micros("event_time"), gap_us, keys=["visitor_id"], bucket_us=bucket_us)
     return labelled.groupBy("visitor_id", "session_start_us").agg(
         F.min("event_time").alias("session_start"),
@@ -342,7 +344,8 @@ def watermarked_site_counts(
         delay_us=delay_us,
     )
     w = with_tumbling_window(wm, micros("event_time"), size_us)
-    flagged = checkpointed(w.withColumn("__late", closed_at(micros("window_end"), F.col("watermark_us"))))
+    late = closed_at(micros("window_end"), F.col("watermark_us")).alias("__late")
+    flagged = checkpointed(w.select("website", "window_start", "window_end", late))
     n_late = flagged.where("__late").count()
     kept = flagged.where(~F.col("__late"))
     counts = kept.groupBy("website", "window_start", "window_end").agg(F.count(F.lit(1)).alias("hit_count"))

@@ -79,7 +79,10 @@ def event_sliding(readings: DataFrame, size_us: int, slide_us: int, delay_us: in
 
 def _session_flags(readings: DataFrame, gap_us: int, delay_us: int) -> DataFrame:
     w = watermarked(readings, delay_us)
-    flagged = w.withColumn("dropped", closed_at(F.col("event_us") + F.lit(gap_us), F.col("watermark_us")))
+    flagged = w.select(
+        "seq", "sensor_key", "event_us", "reading",
+        closed_at(F.col("event_us") + F.lit(gap_us), F.col("watermark_us")).alias("dropped"),
+    )
     return checkpointed(flagged)
 
 

@@ -239,7 +239,7 @@ def arrival_sessions(
     sales: DataFrame, gap_us: int = duration_us(1, "s"), bucket_us: int = SCAN_BUCKET_US
 ) -> DataFrame:
     """Per month, bursts of arrivals split by gaps over ``gap_us``: sum, count, first sale."""
-    s = sales.where(F.col("profit").isNotNull())
+    s = sales.where(F.col("profit").isNotNull()).select("seq", "month", "category", "product", "profit", "arrival_time")
     labelled = with_gap_sessions(
         s, micros("arrival_time"), gap_us, keys=["month"], bucket_us=bucket_us
     )
