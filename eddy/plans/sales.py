@@ -188,7 +188,7 @@ def sales_count_trigger(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- arrival-time windows
 
 
-def _window_summary(grouped_cols: list[str]) -> list[Column]:
+def _window_summary() -> list[Column]:
     first = F.min(F.struct(micros("arrival_time").alias("at"), "seq", "category", "product"))
     return [
         first.alias("__first"),
@@ -213,7 +213,7 @@ def arrival_tumbling(sales: DataFrame, size_us: int = duration_us(2, "s")) -> Da
     """Per month and tumbling window of arrival time: profit sum, count, first sale."""
     s = sales.where(F.col("profit").isNotNull())
     w = with_tumbling_window(s, micros("arrival_time"), size_us)
-    grouped = w.groupBy("month", "window_start", "window_end").agg(*_window_summary([]))
+    grouped = w.groupBy("month", "window_start", "window_end").agg(*_window_summary())
     return _window_result(grouped, "window_start", "window_end")
 
 
@@ -227,7 +227,7 @@ def arrival_sliding(
     """Per month and sliding window of arrival time: profit sum, count, first sale."""
     s = sales.where(F.col("profit").isNotNull())
     w = with_sliding_windows(s, micros("arrival_time"), size_us, slide_us)
-    grouped = w.groupBy("month", "window_start", "window_end").agg(*_window_summary([]))
+    grouped = w.groupBy("month", "window_start", "window_end").agg(*_window_summary())
     return _window_result(grouped, "window_start", "window_end")
 
 
@@ -244,7 +244,7 @@ def arrival_sessions(
         s, micros("arrival_time"), gap_us, keys=["month"], bucket_us=bucket_us
     )
     grouped = labelled.groupBy("month", "session_start_us").agg(
-        F.max(micros("arrival_time")).alias("__last"), *_window_summary([])
+        F.max(micros("arrival_time")).alias("__last"), *_window_summary()
     )
     return grouped.select(
         "month",
