@@ -139,11 +139,16 @@ def run_line_feed_parse(
 
 def run_running_counts(
     spark: SparkSession, feed: DataFrame, key: str, checkpoint: str, updates_table: str,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, print_rows: int = 0,
 ) -> None:
-    """Running row count per ``key``; each micro-batch stores only the keys it changed."""
+    """Running row count per ``key``; each micro-batch stores only the keys it changed.
+
+    With ``print_rows`` each micro-batch also prints up to that many updated counts.
+    """
 
     def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        if print_rows > 0:
+            batch.show(print_rows, truncate=False)
         return {updates_table: batch}
 
     counts = feed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))

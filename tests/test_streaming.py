@@ -128,7 +128,7 @@ def test_running_counts_keep_last_update(spark):
     def feed():
         return spark.readStream.schema(SCHEMAS["web_hits"]).parquet(f["landing"])
 
-    jobs.run_running_counts(spark, feed(), "website", f["ckpt"], f["out"])
+    jobs.run_running_counts(spark, feed(), "website", f["ckpt"], f["out"], print_rows=5)
     _land(spark, [_hit(3, 3, website="b"), _hit(3, 3, website="a")], "web_hits", f["landing"])
     jobs.run_running_counts(spark, feed(), "website", f["ckpt"], f["out"])
     updates = read_batches(spark, f["out"])
