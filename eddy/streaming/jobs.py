@@ -35,23 +35,29 @@ def _file_sink(df: DataFrame, checkpoint: str):
 
 
 def run_rolling_profit(
-    spark: SparkSession, landing: str, checkpoint: str, output: str, state_partitions: int | None = None
+    spark: SparkSession, landing: str, checkpoint: str, output: str, state_partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Running profit sum, count and mean per month, one row per sale, appended to ``output``."""
-    feed = parquet_feed(spark, landing, SCHEMAS["sale_records"])
+    """Running profit sum, count and mean per month, one row per sale, appended to ``output``.
+
+    A month's rows of one micro-batch meet in one call, so ``max_files_per_trigger``
+    bounds that batch when one month dominates; it needs files that land in feed
+    order one after another.
+    """
+    feed = parquet_feed(spark, landing, SCHEMAS["sale_records"], max_files_per_trigger)
     run_available(_file_sink(rolling_profit_stream(feed), checkpoint), output, spark, state_partitions)
 
 
 def run_count_windows(
     spark: SparkSession, landing: str, checkpoint: str, output: str, n: int = 10,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, max_files_per_trigger: int | None = None,
 ) -> None:
     """Sums of complete groups of ``n`` readings per sensor key, appended to ``output``.
 
     For a long-running deployment use ``trigger(processingTime="1 second")``:
     state is checkpointed every micro-batch and checkpoints are kept on cancel.
     """
-    feed = parquet_feed(spark, landing, SCHEMAS["sensor_readings"])
+    feed = parquet_feed(spark, landing, SCHEMAS["sensor_readings"], max_files_per_trigger)
     run_available(_file_sink(count_window_stream(feed, n), checkpoint), output, spark, state_partitions)
 
 
@@ -70,13 +76,13 @@ def start_count_windows(
 
 def run_headcount(
     spark: SparkSession, landing: str, excluded: DataFrame, checkpoint: str, output: str,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, max_files_per_trigger: int | None = None,
 ) -> None:
     """Running department headcount of employee lines not on a fixed exclusion list.
 
     The list is read whole once and joined to the stream as a broadcast anti join.
     """
-    feed = parquet_feed(spark, landing, SCHEMAS["employee_records"])
+    feed = parquet_feed(spark, landing, SCHEMAS["employee_records"], max_files_per_trigger)
     ids = broadcast_if_small(excluded.select("emp_id").where("emp_id IS NOT NULL").distinct())
     kept = feed.join(ids, "emp_id", "left_anti")
     run_available(_file_sink(headcount_stream(kept), checkpoint), output, spark, state_partitions)

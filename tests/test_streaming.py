@@ -148,3 +148,13 @@ def test_long_running_count_windows_stop_and_resume(spark):
     query.stop()
     got = sorted((r.group_index, r.total) for r in spark.read.parquet(f["out"]).collect())
     assert got == [(0, 55), (1, 155), (2, 255)]
+
+
+def test_rolling_stream_with_one_file_per_batch(spark):
+    f = _folders()
+    rows = [(s, "01-01-2026", "Jan", "C", "p", s, T0 + dt.timedelta(seconds=s)) for s in range(1, 7)]
+    for i in range(0, 6, 2):
+        _land(spark, rows[i:i + 2], "sale_records", f["landing"])
+    jobs.run_rolling_profit(spark, f["landing"], f["ckpt"], f["out"], max_files_per_trigger=1)
+    got = sorted((r.seq, r.running_sum) for r in spark.read.parquet(f["out"]).collect())
+    assert got == [(1, 1), (2, 3), (3, 6), (4, 10), (5, 15), (6, 21)]
