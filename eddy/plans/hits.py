@@ -292,6 +292,25 @@ def site_hourly_summary(hits: DataFrame, late_after_us: int = duration_us(1, "mi
     )
 
 
+def site_engagement(hits: DataFrame, late_after_us: int = duration_us(1, "min")) -> DataFrame:
+    """Per website, after removing redeliveries: hits, distinct visitors, total
+    time spent, hits carrying a negative time spent (a collector's invalid
+    marker) and hits that arrived over a minute after they happened."""
+    h = redeliveries_removed(hits)
+    late = (micros("arrival_time") - micros("event_time")) > F.lit(late_after_us)
+    return h.groupBy("website").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_distinct("visitor_id").alias("visitors"),
+        F.sum(F.col("time_spent").cast("bigint")).alias("total_time_spent"),
+        F.count_if(F.col("time_spent") < 0).alias("invalid_time_spent"),
+        F.count_if(late).alias("late_hits"),
+    )
+
+
+def hits_site_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return site_engagement(read_hits(spark, base_dir))
+
+
 def hits_site_hourly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_hourly_summary(read_hits(spark, base_dir))
 
@@ -457,6 +476,15 @@ SELECT website, """ + _WIN.format(ws="ws", size=3600000000) + """, count(*) AS h
 FROM d GROUP BY website, ws
 """
 
+HITS_SITE_ENGAGEMENT_DUCKDB = """
+WITH d AS (SELECT DISTINCT ON (hit_id) * FROM web_hits)
+SELECT website, count(*) AS hits, count(DISTINCT visitor_id) AS visitors,
+       CAST(sum(time_spent) AS BIGINT) AS total_time_spent,
+       count(*) FILTER (WHERE time_spent < 0) AS invalid_time_spent,
+       count(*) FILTER (WHERE epoch_us(arrival_time) - epoch_us(event_time) > 60000000) AS late_hits
+FROM d GROUP BY website
+"""
+
 HITS_STREAM_SITE_COUNTS_DUCKDB = """
 WITH m AS (SELECT *, epoch_us(event_time) AS ev,
                   max(epoch_us(event_time)) OVER (ORDER BY arrival_time, hit_id
