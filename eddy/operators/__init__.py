@@ -5,10 +5,8 @@ from eddy.operators.custom import fold_bounded_groups, process_windows
 from eddy.operators.iterate import IterationLimitReached, iterate_affine, iterate_until
 from eddy.operators.joins import (
     as_of_lookup,
-    broadcast_if_small,
     enrich_from_lookup,
     exclude_listed,
-    fits_broadcast,
     hinted_join,
     latest_versions,
 )
@@ -27,8 +25,8 @@ from eddy.operators.time_windows import with_gap_sessions, with_sliding_windows,
 from eddy.operators.watermarks import closed_at, with_feed_watermark
 
 __all__ = [
-    "IterationLimitReached", "RunningAgg", "as_of_lookup", "broadcast_if_small", "checkpointed", "closed_at",
-    "count_window_groups", "enrich_from_lookup", "every_nth", "exclude_listed", "fits_broadcast",
+    "IterationLimitReached", "RunningAgg", "as_of_lookup", "checkpointed", "closed_at",
+    "count_window_groups", "enrich_from_lookup", "every_nth", "exclude_listed",
     "fold_bounded_groups", "hinted_join", "iterate_affine", "iterate_until", "latest_versions", "prefix_scan",
     "process_windows", "running_count", "running_distinct", "running_max", "running_min", "running_sum",
     "select_route", "with_feed_watermark", "with_gap_sessions", "with_positions", "with_route_labels",

@@ -1,9 +1,8 @@
-"""Joins: strategy-hinted equi-joins, size-checked broadcasts, lookups and exclusions.
+"""Joins: strategy-hinted equi-joins, lookups and exclusions.
 
-A side is broadcast only after its size has been checked: ``broadcast_if_small``
-counts at most ``max_rows + 1`` rows of it (a bounded scan) and falls back to a
-shuffled join beyond the bound, so a side table that grows with the data never
-overflows executor memory.
+Except where a caller asks for a strategy, Spark picks it from the measured size
+of each side, so a side table that grows with the data is shuffled once it no
+longer fits ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -13,10 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.operators.scan import prefix_scan, running_max
-
-# Largest side, in rows, sent whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 # Join strategies a caller may ask for, as Spark join hints per side.
 STRATEGIES = {
@@ -29,16 +24,6 @@ STRATEGIES = {
 }
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that many."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when its row count is within ``max_rows``."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def hinted_join(
     left: DataFrame,
     right: DataFrame,
@@ -57,15 +42,14 @@ def hinted_join(
     return left.join(right, on=on, how=how)
 
 
-def exclude_listed(df: DataFrame, listed: DataFrame, key: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def exclude_listed(df: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not on the ``listed`` list (exact match).
 
-    The list is reduced to distinct keys and broadcast to every executor when
-    that fits, making the exclusion a map-side anti join with no shuffle of
-    ``df``; a longer list falls back to a shuffled anti join.
+    The list is reduced to distinct keys. While that is small enough to broadcast,
+    the exclusion is a map-side anti join with no shuffle of ``df``.
     """
     ids = listed.select(key).where(F.col(key).isNotNull()).distinct()
-    return df.join(broadcast_if_small(ids, max_rows), on=key, how="left_anti")
+    return df.join(ids, on=key, how="left_anti")
 
 
 def latest_versions(lookup: DataFrame, key: str, version: Sequence[str], value: str) -> DataFrame:
@@ -80,15 +64,12 @@ def enrich_from_lookup(
     df_key: str,
     lookup_key: str,
     values: Sequence[str],
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Inner lookup join: rows of ``df`` whose key matches get the lookup's ``values``.
 
-    Rows without a match drop. The lookup is broadcast when it fits (a
-    map-side hash join, no shuffle of ``df``); otherwise both sides shuffle.
+    Rows without a match drop.
     """
     side = lookup.select(F.col(lookup_key).alias("__eddy_lk"), *[F.col(v) for v in values])
-    side = broadcast_if_small(side, max_rows)
     joined = df.join(side, F.col(df_key) == F.col("__eddy_lk"), "inner")
     return joined.drop("__eddy_lk")
 
@@ -102,21 +83,16 @@ def as_of_lookup(
     version_key: str,
     version_time: str,
     version_value: str,
-    bucket_us: int,
     out: str,
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Attach to each event the latest version of its key published at or before it.
 
     Versions are never deleted; among versions published at the same time the
     greatest value wins. Events with no version in force yet are dropped.
 
-    When the versions fit in memory they become validity ranges
-    ``[published, next published)`` and a broadcast hash join on the key with a
-    range condition. Otherwise events and versions are merged into one ordered
-    feed per key and the version in force is a running maximum over it
-    (``prefix_scan``), which needs no pairing of events with candidates and
-    splits a hot key over time buckets.
+    Versions become validity ranges ``[published, next published)``, joined on the
+    key with a range condition, so an event is compared with the versions of its
+    own key only.
     """
     v = versions.select(
         F.col(version_key).alias("__eddy_k"),
@@ -124,43 +100,12 @@ def as_of_lookup(
         F.col(version_value).alias("__eddy_v"),
     ).where(F.col("__eddy_k").isNotNull() & F.col("__eddy_from").isNotNull())
     v = v.groupBy("__eddy_k", "__eddy_from").agg(F.max("__eddy_v").alias("__eddy_v"))
-    if fits_broadcast(v, max_rows):
-        nxt = F.lead("__eddy_from").over(Window.partitionBy("__eddy_k").orderBy("__eddy_from"))
-        ranges = v.withColumn("__eddy_to", nxt)
-        t = F.unix_micros(F.col(event_time))
-        cond = (
-            (F.col(event_key) == F.col("__eddy_k"))
-            & (t >= F.col("__eddy_from"))
-            & (F.col("__eddy_to").isNull() | (t < F.col("__eddy_to")))
-        )
-        joined = events.join(F.broadcast(ranges), cond, "inner")
-        return joined.withColumn(out, F.col("__eddy_v")).drop("__eddy_k", "__eddy_from", "__eddy_to", "__eddy_v")
-
-    # Union feed: versions sort before events at the same instant (kind 0 < 1).
-    cols = events.columns
-    ev = events.select(
-        F.struct(*cols).alias("__eddy_row"),
-        F.col(event_key).alias("__eddy_k"),
-        F.unix_micros(F.col(event_time)).alias("__eddy_t"),
-        F.lit(1).alias("__eddy_kind"),
-        F.lit(None).cast("struct<t:bigint,v:string>").alias("__eddy_ver"),
-    ).where(F.col("__eddy_k").isNotNull())
-    ve = v.select(
-        F.lit(None).cast(events.select(F.struct(*cols)).schema[0].dataType).alias("__eddy_row"),
-        "__eddy_k",
-        F.col("__eddy_from").alias("__eddy_t"),
-        F.lit(0).alias("__eddy_kind"),
-        F.struct(F.col("__eddy_from").alias("t"), F.col("__eddy_v").cast("string").alias("v")).alias("__eddy_ver"),
-    )
-    feed = ev.unionByName(ve)
-    scanned = prefix_scan(
-        feed,
-        [running_max("__eddy_cur", "__eddy_ver")],
-        keys=["__eddy_k"],
-        order=["__eddy_t", "__eddy_kind"],
-        bucket=F.floor(F.col("__eddy_t") / F.lit(bucket_us)),
-        peers=False,
+    following = F.lead("__eddy_from").over(Window.partitionBy("__eddy_k").orderBy("__eddy_from"))
+    at = F.unix_micros(F.col(event_time))
+    in_force = (
+        (F.col(event_key) == F.col("__eddy_k"))
+        & (at >= F.col("__eddy_from"))
+        & (F.col("__eddy_to").isNull() | (at < F.col("__eddy_to")))
     )
-    kept = scanned.where((F.col("__eddy_kind") == 1) & F.col("__eddy_cur").isNotNull())
-    return kept.select(*[F.col(f"__eddy_row.{c}").alias(c) for c in cols], F.col("__eddy_cur.v").alias(out))
-
+    joined = events.join(v.withColumn("__eddy_to", following), in_force, "inner")
+    return joined.withColumn(out, F.col("__eddy_v")).drop("__eddy_k", "__eddy_from", "__eddy_to", "__eddy_v")

@@ -66,15 +66,15 @@ def domestic_hits(hits: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
     return hits.where(is_home(home))
 
 
-def redeliveries_removed(hits: DataFrame) -> DataFrame:
-    """One row per ``hit_id``.
+def redeliveries_removed(hits: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``hit_id``, with the named columns only.
 
     A redelivery is an exact copy of its hit, so removing duplicate rows keeps
-    one row per id; grouping by every column runs as a hash aggregation that
+    one row per id; grouping by the columns in use runs as a hash aggregation that
     collapses copies map-side, so a hit redelivered many times costs one row
     per task. (Keeping the first row per id instead would sort every row.)
     """
-    return hits.distinct()
+    return hits.select("hit_id", *columns).distinct()
 
 
 # ---------------------------------------------------------------- per-site arrival windows
@@ -241,7 +241,6 @@ def evolving_enrich(hits: DataFrame, lookup: DataFrame) -> DataFrame:
         version_key="country_id",
         version_time="updated_time",
         version_value="line",
-        bucket_us=FEED_BUCKET_US,
         out="country_line",
     )
     return enriched.select("hit_id", "arrival_time", "website", "country", "country_line")
@@ -262,7 +261,7 @@ def visitor_sessions(
     Copies count once and hits without a visitor are ignored. A visitor with a
     huge share of the hits is spread over event-time buckets.
     """
-    h = redeliveries_removed(hits).where(F.col("visitor_id").isNotNull())
+    h = redeliveries_removed(hits.where(F.col("visitor_id").isNotNull()), "visitor_id", "event_time", "website", "time_spent")
     # Only these columns are materialised between the two session scans.
     h = h.select("visitor_id", "event_time", "website", "time_spent")
     labelled = with_gap_sessions(h, micros("event_time"), gap_us, keys=["visitor_id"], bucket_us=bucket_us)
@@ -282,7 +281,9 @@ def hits_visitor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def site_hourly_summary(hits: DataFrame, late_after_us: int = duration_us(1, "min")) -> DataFrame:
     """Per website and event-time hour, after removing copies: hits, distinct
     visitors, whole-number mean time spent and hits arriving over a minute late."""
-    h = with_tumbling_window(redeliveries_removed(hits), micros("event_time"), HOUR_US)
+    h = with_tumbling_window(
+        redeliveries_removed(hits, "website", "visitor_id", "time_spent", "event_time", "arrival_time"), micros("event_time"), HOUR_US
+    )
     late = (micros("arrival_time") - micros("event_time")) > F.lit(late_after_us)
     return h.groupBy("website", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("hits"),
@@ -294,14 +295,14 @@ def site_hourly_summary(hits: DataFrame, late_after_us: int = duration_us(1, "mi
 
 def site_engagement(hits: DataFrame, late_after_us: int = duration_us(1, "min")) -> DataFrame:
     """Per website, after removing redeliveries: hits, distinct visitors, total
-    time spent, hits carrying a negative time spent (a collector's invalid
+    valid time spent, hits carrying a negative time spent (a collector's invalid
     marker) and hits that arrived over a minute after they happened."""
-    h = redeliveries_removed(hits)
+    h = redeliveries_removed(hits, "website", "visitor_id", "time_spent", "event_time", "arrival_time")
     late = (micros("arrival_time") - micros("event_time")) > F.lit(late_after_us)
     return h.groupBy("website").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct("visitor_id").alias("visitors"),
-        F.sum(F.col("time_spent").cast("bigint")).alias("total_time_spent"),
+        F.sum(F.when(F.col("time_spent") >= 0, F.col("time_spent").cast("bigint"))).alias("total_time_spent"),
         F.count_if(F.col("time_spent") < 0).alias("invalid_time_spent"),
         F.count_if(late).alias("late_hits"),
     )
@@ -316,8 +317,11 @@ def hits_site_hourly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated distinct non-null values of ``col`` from a mergeable HyperLogLog sketch."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+    """Estimated distinct non-null values of ``col`` from a mergeable HyperLogLog sketch.
+
+    Sketches skip empty strings, so every value gets a character in front.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(col)), lg_k))
 
 
 def site_window_distinct_visitors_approx(hits: DataFrame, size_us: int = HOUR_US) -> DataFrame:
@@ -479,7 +483,7 @@ FROM d GROUP BY website, ws
 HITS_SITE_ENGAGEMENT_DUCKDB = """
 WITH d AS (SELECT DISTINCT ON (hit_id) * FROM web_hits)
 SELECT website, count(*) AS hits, count(DISTINCT visitor_id) AS visitors,
-       CAST(sum(time_spent) AS BIGINT) AS total_time_spent,
+       CAST(sum(time_spent) FILTER (WHERE time_spent >= 0) AS BIGINT) AS total_time_spent,
        count(*) FILTER (WHERE time_spent < 0) AS invalid_time_spent,
        count(*) FILTER (WHERE epoch_us(arrival_time) - epoch_us(event_time) > 60000000) AS late_hits
 FROM d GROUP BY website

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.parsing import strict_long
 from eddy.functions.timecols import utc_day
-from eddy.operators.joins import broadcast_if_small
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming.feeds import file_listing_feed, parquet_feed, run_available, text_feed
 from eddy.streaming.sinks import batch_table_writer, latest_updates, read_batches, write_batch
@@ -83,7 +82,7 @@ def run_headcount(
     The list is read whole once and joined to the stream as a broadcast anti join.
     """
     feed = parquet_feed(spark, landing, SCHEMAS["employee_records"], max_files_per_trigger)
-    ids = broadcast_if_small(excluded.select("emp_id").where("emp_id IS NOT NULL").distinct())
+    ids = excluded.select("emp_id").where("emp_id IS NOT NULL").distinct()
     kept = feed.join(ids, "emp_id", "left_anti")
     run_available(_file_sink(headcount_stream(kept), checkpoint), output, spark, state_partitions)
 
@@ -194,7 +193,7 @@ def run_daily_visitors_approx(
     daily = (
         hits.withWatermark("event_time", lateness)
         .groupBy("website", F.window("event_time", "1 day"))
-        .agg(F.hll_sketch_agg("visitor_id", lg_k).alias("sketch"))
+        .agg(F.hll_sketch_agg(F.concat(F.lit("v"), F.col("visitor_id")), lg_k).alias("sketch"))
         .select("website", utc_day(F.col("window.start")).alias("day"),
                 F.hll_sketch_estimate("sketch").alias("approx_visitors"))
     )

@@ -200,7 +200,7 @@ def test_parity_routes_negative_odd(spark):
     assert sorted(r.value for r in select_route(routed, "odd").collect()) == [-3, 7]
 
 
-def test_as_of_lookup_both_paths(spark):
+def test_as_of_lookup(spark):
     import datetime as dt
 
     def t(s):
@@ -210,11 +210,16 @@ def test_as_of_lookup_both_paths(spark):
                                    "id long, k string, at timestamp")
     versions = spark.createDataFrame([("X", "A", t(2)), ("X", "B", t(4)), ("X", "C", t(4))],
                                      "k2 string, v string, pub timestamp")
-    for limit in (1_000, 0):
-        out = as_of_lookup(events, versions, event_key="k", event_time="at", version_key="k2",
-                           version_time="pub", version_value="v", bucket_us=2_000_000, out="line",
-                           max_rows=limit)
-        assert sorted((r.id, r.line) for r in out.collect()) == [(3, "A"), (5, "C")]
+    out = as_of_lookup(events, versions, event_key="k", event_time="at", version_key="k2",
+                       version_time="pub", version_value="v", out="line")
+    assert sorted((r.id, r.line) for r in out.collect()) == [(3, "A"), (5, "C")]
+
+
+def test_parsers_reject_a_trailing_line_end(spark):
+    df = spark.createDataFrame([("12",), ("12\r",), ("12\n",), ("01-02-2026",), ("01-02-2026\r",)], "t string")
+    rows = df.select(strict_int("t").alias("n"), strict_day_month_year("t").isNotNull().alias("day")).collect()
+    assert [r.n for r in rows] == [12, None, None, None, None]
+    assert [r.day for r in rows] == [False, False, False, True, False]
 
 
 def test_exclusion_and_hinted_join_plans(spark):

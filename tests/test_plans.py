@@ -8,7 +8,6 @@ import re
 
 import pytest
 
-from eddy.operators.joins import broadcast_if_small
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -44,16 +43,3 @@ def test_scans_are_pruned_and_filtered(spark, sf_small):
     assert "user_agent" not in cols and "visitor_id" not in cols
     assert "EqualTo(country,US)" in plan
     assert "StringStartsWith(line,S)" in _plan(text.line_prefix_count(spark, sf_small))
-
-
-def test_broadcast_only_within_bound(spark):
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        left = spark.range(5000)
-        assert "BroadcastHashJoin" in _plan(left.join(broadcast_if_small(spark.range(10), 100), "id"))
-        assert "BroadcastHashJoin" not in _plan(left.join(broadcast_if_small(spark.range(1000), 100), "id"))
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
