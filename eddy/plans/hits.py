@@ -86,11 +86,13 @@ def site_window_counts(hits: DataFrame, size_us: int) -> DataFrame:
     return w.groupBy("website", "window_start", "window_end").agg(F.count(F.lit(1)).alias("hit_count"))
 
 
-def rewindow_extreme(counts: DataFrame, size_us: int, largest: bool, out: str) -> DataFrame:
-    """Group window counts again by website and the same windows, keeping the extreme count."""
-    w = with_tumbling_window(counts.drop("window_end"), micros("window_start"), size_us)
+def rewindow_extreme(counts: DataFrame, largest: bool, out: str) -> DataFrame:
+    """The extreme of the counts per website and window, over the windows that ``counts`` has.
+
+    Grouping by its own columns lets Spark keep the rows where the counts put them.
+    """
     pick = F.max("hit_count") if largest else F.min("hit_count")
-    return w.groupBy("website", "window_start", "window_end").agg(pick.alias(out))
+    return counts.groupBy("website", "window_start", "window_end").agg(pick.alias(out))
 
 
 def site_window_mean_int(hits: DataFrame, size_us: int) -> DataFrame:
@@ -135,12 +137,12 @@ def hits_abroad_site_window_count(spark: SparkSession, base_dir: str) -> DataFra
 
 def hits_abroad_site_window_max(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = hits_abroad_site_window_count(spark, base_dir)
-    return rewindow_extreme(counts, ABROAD_WINDOW_US, True, "max_hits")
+    return rewindow_extreme(counts, True, "max_hits")
 
 
 def hits_abroad_site_window_min(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = hits_abroad_site_window_count(spark, base_dir)
-    return rewindow_extreme(counts, ABROAD_WINDOW_US, False, "min_hits")
+    return rewindow_extreme(counts, False, "min_hits")
 
 
 def hits_abroad_site_window_mean_int(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,12 +159,12 @@ def hits_domestic_site_window_count(spark: SparkSession, base_dir: str) -> DataF
 
 def hits_domestic_site_window_max(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = hits_domestic_site_window_count(spark, base_dir)
-    return rewindow_extreme(counts, DOMESTIC_WINDOW_US, True, "max_hits")
+    return rewindow_extreme(counts, True, "max_hits")
 
 
 def hits_domestic_site_window_min(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = hits_domestic_site_window_count(spark, base_dir)
-    return rewindow_extreme(counts, DOMESTIC_WINDOW_US, False, "min_hits")
+    return rewindow_extreme(counts, False, "min_hits")
 
 
 def hits_domestic_window_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,8 +180,8 @@ def run_abroad_report(spark: SparkSession, base_dir: str, out_dir: str, mode: st
     try:
         counts = site_window_counts(abroad, ABROAD_WINDOW_US)
         counts.write.mode(mode).parquet(f"{out_dir}/counts")
-        rewindow_extreme(counts, ABROAD_WINDOW_US, True, "max_hits").write.mode(mode).parquet(f"{out_dir}/max")
-        rewindow_extreme(counts, ABROAD_WINDOW_US, False, "min_hits").write.mode(mode).parquet(f"{out_dir}/min")
+        rewindow_extreme(counts, True, "max_hits").write.mode(mode).parquet(f"{out_dir}/max")
+        rewindow_extreme(counts, False, "min_hits").write.mode(mode).parquet(f"{out_dir}/min")
         site_window_mean_int(abroad, ABROAD_WINDOW_US).write.mode(mode).parquet(f"{out_dir}/mean_int")
         running_distinct_records(abroad).write.mode(mode).parquet(f"{out_dir}/running_distinct")
     finally:
@@ -534,8 +536,8 @@ def run_domestic_report(spark: SparkSession, base_dir: str, out_dir: str, mode:
     try:
         counts = site_window_counts(domestic, DOMESTIC_WINDOW_US)
         counts.write.mode(mode).parquet(f"{out_dir}/counts")
-        rewindow_extreme(counts, DOMESTIC_WINDOW_US, True, "max_hits").write.mode(mode).parquet(f"{out_dir}/max")
-        rewindow_extreme(counts, DOMESTIC_WINDOW_US, False, "min_hits").write.mode(mode).parquet(f"{out_dir}/min")
+        rewindow_extreme(counts, True, "max_hits").write.mode(mode).parquet(f"{out_dir}/max")
+        rewindow_extreme(counts, False, "min_hits").write.mode(mode).parquet(f"{out_dir}/min")
         site_window_distinct_records(domestic, DOMESTIC_WINDOW_US).write.mode(mode).parquet(f"{out_dir}/distinct")
     finally:
         domestic.unpersist()

@@ -9,6 +9,8 @@ log) or batch-partitioned tables written idempotently from ``foreachBatch``.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,38 +173,30 @@ def final_counts(spark: SparkSession, updates_table: str, key: str) -> DataFrame
 
 
 def run_daily_visitors_approx(
-    spark: SparkSession,
-    landing: str,
-    checkpoint: str,
-    updates_table: str,
-    lg_k: int = 14,
-    lateness: str = "2 days",
-    state_partitions: int | None = None,
+    spark: SparkSession, landing: str, checkpoint: str, sketches_table: str, lg_k: int = 14
 ) -> None:
-    """Approximate distinct visitors per website and UTC day, updated as hits arrive.
+    """One HyperLogLog sketch of the visitors per website, UTC day and micro-batch, for ``daily_visitors_approx``.
 
-    State per (website, day) is one HyperLogLog sketch of at most ``2**lg_k``
-    registers (exact coupon lists while small), and days older than the
-    watermark (latest event time minus ``lateness``) are evicted.
+    A sketch has at most ``2**lg_k`` registers (exact coupon lists while small).
+    No state is carried between micro-batches, so a hit counts for its day
+    however late it arrives.
     """
 
     def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        return {updates_table: batch}
+        hits = batch.where("visitor_id IS NOT NULL").withColumn("day", utc_day("event_time"))
+        visitor = F.concat(F.lit("v"), F.col("visitor_id"))  # sketches skip empty strings
+        return {sketches_table: hits.groupBy("website", "day").agg(F.hll_sketch_agg(visitor, lg_k).alias("sketch"))}
+
+    feed = parquet_feed(spark, landing, SCHEMAS["web_hits"])
+    run_available(feed.writeStream.foreachBatch(batch_table_writer(outputs)).option("checkpointLocation", checkpoint))
 
-    hits = parquet_feed(spark, landing, SCHEMAS["web_hits"]).where("visitor_id IS NOT NULL")
-    daily = (
-        hits.withWatermark("event_time", lateness)
-        .groupBy("website", F.window("event_time", "1 day"))
-        .agg(F.hll_sketch_agg(F.concat(F.lit("v"), F.col("visitor_id")), lg_k).alias("sketch"))
-        .select("website", utc_day(F.col("window.start")).alias("day"),
-                F.hll_sketch_estimate("sketch").alias("approx_visitors"))
-    )
-    writer = (
-        daily.writeStream.outputMode("update")
-        .foreachBatch(batch_table_writer(outputs))
-        .option("checkpointLocation", checkpoint)
-    )
-    run_available(writer, None, spark, state_partitions)
+
+def daily_visitors_approx(spark: SparkSession, sketches_table: str) -> DataFrame | None:
+    """Approximate distinct visitors per website and day over all micro-batches so far; None before the first."""
+    sketches = read_batches(spark, sketches_table)
+    if sketches is None:
+        return None
+    return sketches.groupBy("website", "day").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_visitors"))
 
 
 # ---------------------------------------------------------------- merge and ingest
@@ -239,6 +233,23 @@ def merged_hits(spark: SparkSession, target: str) -> DataFrame | None:
     return None if rows is None else rows.drop("batch_id", EVENT_DAY)
 
 
+# Spark's names for errors that lie in the file itself, so that another attempt would fail as well.
+_UNREADABLE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
+
+
+def _file_fault(spark: SparkSession, path: str, expected: dict[str, str]) -> str | None:
+    """Why a landed file can't be loaded, or None if it can."""
+    if not path.endswith(".parquet"):
+        return "the name does not end in .parquet"
+    try:
+        found = _type_map(spark.read.parquet(path).schema)
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(name in str(error) for name in _UNREADABLE):
+            raise
+        return "not a readable Parquet file"
+    return None if found == expected else f"columns {sorted(found.items())} do not match {sorted(expected.items())}"
+
+
 def _type_map(schema: T.StructType) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
@@ -254,6 +265,9 @@ def run_file_ingest(
 ) -> None:
     """Append every landing Parquet file whose columns match ``schema`` to ``target``.
 
+    Files with other columns, unreadable files and files with another name ending
+    are reported in ``rejected_files`` and hold nothing up.
+
     Only file names flow through the stream; each micro-batch checks the
     listed files' footers against the declared schema, loads the matching ones
     with that schema and reports the others. Progress is in the checkpoint, and
@@ -263,19 +277,14 @@ def run_file_ingest(
 
     def callback(listing: DataFrame, batch_id: int) -> None:
         paths = [r.path for r in listing.select("path").collect()]
-        good, bad = [], []
-        for path in paths:
-            found = _type_map(spark.read.parquet(path).schema)
-            (good if found == expected else bad).append((path, found))
+        faults = {path: _file_fault(spark, path, expected) for path in paths}
+        good = [path for path, fault in faults.items() if fault is None]
         if good:
-            write_batch(spark.read.schema(schema).parquet(*[p for p, _ in good]), target, batch_id)
-        report = spark.createDataFrame(
-            [(p, f"columns {sorted(f.items())} do not match {sorted(expected.items())}") for p, f in bad],
-            "path string, reason string",
-        )
+            write_batch(spark.read.schema(schema).parquet(*good), target, batch_id)
+        report = spark.createDataFrame([x for x in faults.items() if x[1] is not None], "path string, reason string")
         write_batch(report, rejected_files, batch_id)
 
-    feed = file_listing_feed(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    feed = file_listing_feed(spark, landing, "*", max_files_per_trigger=max_files_per_trigger)
     run_available(feed.writeStream.foreachBatch(callback).option("checkpointLocation", checkpoint))
 
 

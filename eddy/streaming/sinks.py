@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+# What Spark reports for a folder that is missing or holds no file yet.
+_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -27,7 +29,9 @@ def read_batches(spark: SparkSession, table: str, before: int | None = None) ->
     """Rows of a batch-partitioned table, optionally only of batches before ``before``; None if empty."""
     try:
         df = spark.read.option("basePath", table).parquet(f"{table}/{BATCH_COLUMN}=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in _NO_TABLE:
+            raise
         return None
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < before)

@@ -88,6 +88,30 @@ def test_file_ingest_reports_drifted_files(spark):
     assert read_batches(spark, f["out"]).count() == 2
 
 
+def test_file_ingest_passes_over_unreadable_files(spark):
+    f = _folders()
+    _land(spark, [_hit(1, 1)], "web_hits", f["landing"])
+    # Made-up broken deliveries: one with damaged content, one with another name ending.
+    for name in ("broken.parquet", "hits.txt"):
+        with open(os.path.join(f["landing"], name), "w") as file:
+            file.write("not a table")
+    _land(spark, [_hit(2, 2)], "web_hits", f["landing"])
+    jobs.run_file_ingest(spark, f["landing"], SCHEMAS["web_hits"], f["ckpt"], f["out"], f["quarantine"])
+    assert sorted(r.hit_id for r in read_batches(spark, f["out"]).collect()) == [1, 2]
+    reported = read_batches(spark, f["quarantine"]).collect()
+    assert sorted(os.path.basename(r.path) for r in reported) == ["broken.parquet", "hits.txt"]
+
+
+def test_daily_visitors_count_hits_that_arrive_days_late(spark):
+    f = _folders()
+    day = 86_400_000
+    for hit in (_hit(1, 1, event_ms=5 * day), _hit(2, 2, event_ms=6 * day), _hit(3, 3, event_ms=day)):
+        _land(spark, [hit], "web_hits", f["landing"])
+        jobs.run_daily_visitors_approx(spark, f["landing"], f["ckpt"], f["out"])
+    got = jobs.daily_visitors_approx(spark, f["out"]).collect()
+    assert len(got) == 3 and all(r.approx_visitors == 1 for r in got)
+
+
 def test_batched_sink_caps_files_and_writes_once(spark):
     f = _folders()
     _land(spark, _readings(range(1, 11)), "sensor_readings", f["landing"])
