@@ -1,7 +1,7 @@
 """DataFrame operators: each takes and returns a DataFrame and works with ``df.transform``."""
 
 from eddy.operators.count_windows import count_window_groups, every_nth, with_positions
-from eddy.operators.custom import fold_bounded_groups, process_windows
+from eddy.operators.custom import fold_bounded_groups, map_windows, process_windows
 from eddy.operators.iterate import IterationLimitReached, iterate_affine, iterate_until
 from eddy.operators.joins import (
     as_of_lookup,
@@ -27,8 +27,8 @@ from eddy.operators.watermarks import closed_at, with_feed_watermark
 __all__ = [
     "IterationLimitReached", "RunningAgg", "as_of_lookup", "checkpointed", "closed_at",
     "count_window_groups", "enrich_from_lookup", "every_nth", "exclude_listed",
-    "fold_bounded_groups", "hinted_join", "iterate_affine", "iterate_until", "latest_versions", "prefix_scan",
-    "process_windows", "running_count", "running_distinct", "running_max", "running_min", "running_sum",
+    "fold_bounded_groups", "hinted_join", "iterate_affine", "iterate_until", "latest_versions", "map_windows",
+    "prefix_scan", "process_windows", "running_count", "running_distinct", "running_max", "running_min", "running_sum",
     "select_route", "with_feed_watermark", "with_gap_sessions", "with_positions", "with_route_labels",
     "with_sliding_windows", "with_tumbling_window",
 ]

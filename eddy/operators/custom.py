@@ -5,7 +5,9 @@ in generated code. These operators are for logic the built-ins cannot state.
 ``process_windows`` hands every row of one key and window to a pandas function
 through Arrow batches, so one window of one key must fit in a task's memory;
 the window size bounds it. ``fold_bounded_groups`` folds groups whose size is
-bounded by construction, such as count windows.
+bounded by construction, such as count windows. ``map_windows`` is the form of
+``process_windows`` for functions that can be written with array expressions; they
+run in the JVM, which suits feeds with very many small windows.
 """
 
 from __future__ import annotations
@@ -37,6 +39,20 @@ def process_windows(
     return windowed.groupBy(*keys, "window_start").applyInPandas(fn, schema)
 
 
+def map_windows(
+    df: DataFrame, keys: Sequence[str], time_us: Column, size_us: int, columns: Sequence[str], fn: Callable[[Column], Column]
+) -> DataFrame:
+    """Call ``fn`` once per key and tumbling window with an array of that window's rows.
+
+    The rows are structs of ``columns``, in no particular order. ``fn`` returns an
+    array of structs, empty or of any length; each becomes a row, after the keys,
+    ``window_start`` and ``window_end``. Rows without a time belong to no window.
+    """
+    windowed = with_tumbling_window(df, time_us, size_us).where(F.col("window_start").isNotNull())
+    rows = windowed.groupBy(*keys, "window_start", "window_end").agg(F.collect_list(F.struct(*columns)).alias("__eddy_rows"))
+    return rows.select(*keys, "window_start", "window_end", F.inline(fn(F.col("__eddy_rows"))))
+
+
 def fold_bounded_groups(
     df: DataFrame,
     keys: Sequence[str],

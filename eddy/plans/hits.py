@@ -11,10 +11,13 @@ spaces count, and a null country is never the home country.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.timecols import bucket_of, duration_us, micros, utc_day
+from eddy.operators.custom import map_windows
 from eddy.operators.joins import as_of_lookup, enrich_from_lookup, latest_versions
 from eddy.operators.materialize import checkpointed
 from eddy.operators.scan import prefix_scan, running_distinct
@@ -314,6 +317,60 @@ def hits_site_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_engagement(read_hits(spark, base_dir))
 
 
+def site_moves(hits: DataFrame, within_us: int = duration_us(30, "min"), bucket_us: int = HOUR_US) -> DataFrame:
+    """Per pair of websites, how often a visitor's next hit after one on the first is on the second.
+
+    A visitor's hits are taken in the order ``(event_time, hit_id)``, redeliveries
+    removed; the next one counts within ``within_us``. Hits without a visitor or
+    event time are ignored.
+
+    A busy visitor's hits are split by hours. Those near the end of an hour are
+    placed in the next one too, where they only serve as predecessors, so no move
+    is lost at the border and the rows are shuffled once.
+    """
+    known = F.col("visitor_id").isNotNull() & F.col("event_time").isNotNull()
+    h = redeliveries_removed(hits.where(known), "visitor_id", "event_time", "website")
+    at = micros("event_time")
+    own = bucket_of(at, bucket_us)
+    placed = h.withColumn("__own", own).withColumn(
+        "__bucket", F.explode(F.sequence(own, bucket_of(at + F.lit(within_us), bucket_us)))
+    )
+    order = Window.partitionBy("visitor_id", "__bucket").orderBy("event_time", "hit_id")
+    before = F.lag(F.struct("website", at.alias("at"))).over(order)
+    moves = placed.withColumn("__before", before).where(
+        (F.col("__bucket") == F.col("__own"))
+        & (F.col("__before.website") != F.col("website"))
+        & (at - F.col("__before.at") <= F.lit(within_us))
+    )
+    return moves.groupBy(F.col("__before.website").alias("from_site"), F.col("website").alias("to_site")).agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("visitor_id").alias("visitors")
+    )
+
+
+def hits_site_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return site_moves(read_hits(spark, base_dir))
+
+
+def longer_than_mean(hits: Column) -> Column:
+    """Of a window's hits, those that took more time than their mean, with that mean."""
+    spent = F.filter(F.transform(hits, lambda h: h["time_spent"]), lambda t: t.isNotNull())
+    total = F.aggregate(spent, F.lit(0).cast("bigint"), lambda total, t: total + t)
+    # Bound to a variable of its own, the mean is computed once per window.
+    return F.flatten(F.transform(F.array(F.try_divide(total, F.size(spent))), lambda mean: F.transform(
+        F.filter(hits, lambda h: h["time_spent"] > mean),
+        lambda h: F.struct(h["hit_id"].alias("hit_id"), h["time_spent"].alias("time_spent"), mean.alias("mean_time_spent")),
+    )))
+
+
+def site_window_process(
+    spark: SparkSession, base_dir: str, process: Callable[[Column], Column] = longer_than_mean
+) -> DataFrame:
+    """The rows that ``process`` makes of each website's hits in each arrival window."""
+    return map_windows(
+        read_hits(spark, base_dir), ["website"], micros("arrival_time"), DOMESTIC_WINDOW_US, ["hit_id", "time_spent"], process
+    )
+
+
 def hits_site_hourly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_hourly_summary(read_hits(spark, base_dir))
 
@@ -491,6 +548,21 @@ SELECT website, count(*) AS hits, count(DISTINCT visitor_id) AS visitors,
 FROM d GROUP BY website
 """
 
+HITS_SITE_MOVES_DUCKDB = """
+WITH d AS (SELECT DISTINCT ON (hit_id) * FROM web_hits WHERE visitor_id IS NOT NULL AND event_time IS NOT NULL),
+     o AS (SELECT *, lag(website) OVER w AS before, lag(event_time) OVER w AS left_at
+           FROM d WINDOW w AS (PARTITION BY visitor_id ORDER BY event_time, hit_id))
+SELECT before AS from_site, website AS to_site, count(*) AS moves, count(DISTINCT visitor_id) AS visitors
+FROM o WHERE before != website AND epoch_us(event_time) - epoch_us(left_at) <= 1800000000 GROUP BY 1, 2
+"""
+
+SITE_WINDOW_PROCESS_DUCKDB = """
+WITH h AS (SELECT *, epoch_us(arrival_time) - epoch_us(arrival_time) % 10000000 AS ws FROM web_hits),
+     m AS (SELECT *, avg(time_spent) OVER (PARTITION BY website, ws) AS mean_time_spent FROM h WHERE ws IS NOT NULL)
+SELECT website, """ + _WIN.format(ws="ws", size=10000000) + """, hit_id, time_spent, mean_time_spent
+FROM m WHERE time_spent > mean_time_spent
+"""
+
 HITS_STREAM_SITE_COUNTS_DUCKDB = """
 WITH m AS (SELECT *, epoch_us(event_time) AS ev,
                   max(epoch_us(event_time)) OVER (ORDER BY arrival_time, hit_id

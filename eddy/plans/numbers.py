@@ -90,6 +90,13 @@ FROM p WHERE value IS NOT NULL AND value <= 10
 """
 
 
+def run_parity_split(spark: SparkSession, base_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write even and odd values as text and, separately, the lines that hold no number."""
+    labelled, unreadable = parity_routes(read_numbers(spark, base_dir))
+    write_parity_outputs(labelled, f"{out_dir}/values", mode)
+    unreadable.write.mode(mode).parquet(f"{out_dir}/unreadable")
+
+
 def run_iterate_to_target(spark: SparkSession, base_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Write the terminating seeds and, separately, the report of seeds that never terminate."""
     done, never = iterate_to_target(read_numbers(spark, base_dir))

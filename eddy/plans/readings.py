@@ -342,3 +342,8 @@ def run_event_windows(spark: SparkSession, base_dir: str, out_dir: str, mode: st
     totals, dropped = event_tumbling_split(read_readings(spark, base_dir), duration_us(5, "s"))
     write_lines(window_totals_as_lines(totals), f"{out_dir}/windows", mode)
     dropped.write.mode(mode).parquet(f"{out_dir}/late")
+
+
+def run_late_rows(spark: SparkSession, base_dir: str, out_path: str, mode: str = "errorifexists") -> None:
+    """Write the readings that arrived behind the watermark, with their lateness."""
+    readings_late_rows(spark, base_dir).write.mode(mode).parquet(out_path)

@@ -296,6 +296,41 @@ def sales_ingest_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate_sales(read_sales(spark, base_dir))[0]
 
 
+# ---------------------------------------------------------------- monthly report
+
+
+def monthly_report(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Profit per calendar month and category, and the sales set aside.
+
+    A row has the category's share of the month's profit (null if that is 0), the
+    change from the calendar month before (null without one) and the product with
+    the largest profit, the first by code point among equals. Sales without a
+    profit or a real date are set aside.
+    """
+    dated = sales.withColumn("__day", strict_day_month_year("sale_date"))
+    counted = F.col("__day").isNotNull() & F.col("profit").isNotNull()
+    products = dated.where(counted).groupBy(F.trunc("__day", "month").alias("month_start"), "category", "product").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("profit").cast("bigint")).alias("profit")
+    )
+    totals = products.groupBy("month_start", "category").agg(
+        F.sum("n").alias("sale_count"), F.sum("profit").alias("total_profit"),
+        F.min(F.struct((-F.col("profit")).alias("loss"), "product"))["product"].alias("best_product"),
+    )
+    month, history = Window.partitionBy("month_start"), Window.partitionBy("category").orderBy("month_start")
+    follows = F.lag("month_start").over(history) == F.add_months("month_start", -1)
+    report = totals.select(
+        "month_start", "category", "sale_count", "total_profit",
+        F.try_divide("total_profit", F.sum("total_profit").over(month)).alias("month_share"),
+        F.when(follows, F.col("total_profit") - F.lag("total_profit").over(history)).alias("profit_change"),
+        "best_product",
+    )
+    return report, dated.where(~counted).drop("__day")
+
+
+def sales_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_report(read_sales(spark, base_dir))[0]
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 # DuckDB statements over the raw tables registered as views under their own
 # names; tests compare each query above with its statement.
@@ -387,6 +422,23 @@ SELECT month, make_timestamp(min(arr_us)) AS session_start, make_timestamp(max(a
 FROM g GROUP BY month, sid
 """
 
+SALES_MONTHLY_REPORT_DUCKDB = """
+WITH c AS (SELECT *, CASE WHEN regexp_full_match(sale_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+                          THEN CAST(date_trunc('month', try_strptime(sale_date, '%d-%m-%Y')) AS DATE) END AS month_start
+           FROM sale_records WHERE profit IS NOT NULL),
+     p AS (SELECT month_start, category, product, count(*) AS n, sum(profit) AS profit
+           FROM c WHERE month_start IS NOT NULL GROUP BY ALL),
+     b AS (SELECT *, row_number() OVER (PARTITION BY month_start, category ORDER BY profit DESC, product NULLS FIRST) AS place FROM p),
+     t AS (SELECT month_start, category, CAST(sum(n) AS BIGINT) AS sale_count, CAST(sum(profit) AS BIGINT) AS total_profit,
+                  max(product) FILTER (WHERE place = 1) AS best_product FROM b GROUP BY ALL),
+     m AS (SELECT month_start, sum(total_profit) AS whole FROM t GROUP BY ALL)
+SELECT t.month_start, t.category, t.sale_count, t.total_profit,
+       CAST(t.total_profit AS DOUBLE) / nullif(CAST(m.whole AS DOUBLE), 0) AS month_share,
+       t.total_profit - e.total_profit AS profit_change, t.best_product
+FROM t JOIN m ON t.month_start = m.month_start
+LEFT JOIN t AS e ON e.category IS NOT DISTINCT FROM t.category AND e.month_start = t.month_start - INTERVAL 1 MONTH
+"""
+
 SALES_INGEST_VALIDATE_DUCKDB = """
 WITH c AS (
   SELECT *,
@@ -431,6 +483,13 @@ def run_sales_ingest(spark: SparkSession, base_dir: str, out_dir: str, mode: str
     rejected.write.mode(mode).parquet(f"{out_dir}/quarantine")
 
 
+def run_monthly_report(spark: SparkSession, base_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write the monthly report and, separately, the sales it sets aside."""
+    report, aside = monthly_report(read_sales(spark, base_dir))
+    report.write.mode(mode).parquet(f"{out_dir}/report")
+    aside.write.mode(mode).parquet(f"{out_dir}/quarantine")
+
+
 def run_profit_by_month_sql(
     spark: SparkSession, base_dir: str, out_path: str, category: str = "Category5", mode: str = "errorifexists"
 ) -> None:
