@@ -20,7 +20,7 @@ from eddy.functions.parsing import strict_long
 from eddy.functions.timecols import utc_day
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming.feeds import file_listing_feed, parquet_feed, run_available, text_feed
-from eddy.streaming.sinks import batch_table_writer, latest_updates, read_batches, write_batch
+from eddy.streaming.sinks import batch_table_writer, latest_updates, read_batch, read_batches, write_batch
 from eddy.streaming.stateful import count_window_stream, headcount_stream, rolling_profit_stream
 
 
@@ -291,9 +291,9 @@ def run_file_ingest(
 # ---------------------------------------------------------------- watermarked windows
 
 
-def _latest_partition(spark: SparkSession, table: str, before: int) -> DataFrame | None:
-    """Rows of the newest ``batch_id`` partition below ``before``; None when there is none."""
-    rows = read_batches(spark, table, before=before)
+def _latest_partition(spark: SparkSession, table: str) -> DataFrame | None:
+    """Rows of the newest ``batch_id`` partition; None when there is none."""
+    rows = read_batches(spark, table)
     if rows is None:
         return None
     last = rows.agg(F.max("batch_id")).first()[0]
@@ -327,7 +327,7 @@ def run_watermarked_site_counts(
     progress_table, open_table = f"{state_dir}/progress", f"{state_dir}/open"
 
     def callback(batch: DataFrame, batch_id: int) -> None:
-        progress = _latest_partition(spark, progress_table, batch_id)
+        progress = read_batch(spark, progress_table, batch_id - 1)
         prev = progress.first() if progress is not None else None
         prev_max = prev["max_event_us"] if prev else None
         prev_late = prev["late_total"] if prev else 0
@@ -350,7 +350,7 @@ def run_watermarked_site_counts(
             .groupBy("website", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("hit_count"))
         )
-        still_open = _latest_partition(spark, open_table, batch_id)
+        still_open = read_batch(spark, open_table, batch_id - 1)
         merged = fresh if still_open is None else fresh.unionByName(still_open)
         merged = merged.groupBy("website", "window_start", "window_end").agg(F.sum("hit_count").alias("hit_count"))
         if new_max is None:
@@ -373,8 +373,8 @@ def run_watermarked_site_counts(
 def close_watermarked_site_counts(spark: SparkSession, state_dir: str, output: str) -> DataFrame:
     """At end of input: every emitted window plus the still-open ones, with the total dropped."""
     emitted = read_batches(spark, output)
-    open_rows = _latest_partition(spark, f"{state_dir}/open", 2**62)
-    progress = _latest_partition(spark, f"{state_dir}/progress", 2**62)
+    open_rows = _latest_partition(spark, f"{state_dir}/open")
+    progress = _latest_partition(spark, f"{state_dir}/progress")
     late_total = progress.first()["late_total"] if progress is not None else 0
     parts = [p for p in (emitted.drop("batch_id") if emitted is not None else None, open_rows) if p is not None]
     if not parts:
@@ -382,3 +382,53 @@ def close_watermarked_site_counts(spark: SparkSession, state_dir: str, output: s
                                          "hit_count bigint, late_count bigint")
     result = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return result.withColumn("late_count", F.lit(late_total).cast("bigint"))
+
+
+# ---------------------------------------------------------------- arrival windows
+
+
+def run_sales_windows(
+    spark: SparkSession, landing: str, checkpoint: str, open_table: str, output: str, size_us: int = 2_000_000
+) -> None:
+    """Profit and sales per month and arrival window, written once a sale has arrived after the window's end.
+
+    Files land in feed order, so nothing is late. Windows that are still open wait
+    in ``open_table``, one row for each month and window, until a later micro-batch
+    of this run or the next one closes them. Every micro-batch overwrites its own
+    partitions, so a replayed batch changes nothing.
+    """
+    from eddy.functions.timecols import micros
+    from eddy.operators.time_windows import with_tumbling_window
+    from eddy.operators.watermarks import closed_at
+
+    keys = ["month", "window_start", "window_end"]
+
+    def callback(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.max(micros("arrival_time"))).first()[0]
+        sales = with_tumbling_window(batch.where("profit IS NOT NULL"), micros("arrival_time"), size_us)
+        totals = sales.groupBy(*keys).agg(
+            F.min(F.struct("arrival_time", "seq", "category", "product")).alias("first"),
+            F.sum(F.col("profit").cast("bigint")).alias("total_profit"), F.count(F.lit(1)).alias("sale_count"),
+        )
+        waiting = read_batch(spark, open_table, batch_id - 1)
+        if waiting is not None:
+            totals = totals.unionByName(waiting).groupBy(*keys).agg(
+                F.min("first").alias("first"), F.sum("total_profit").alias("total_profit"), F.sum("sale_count").alias("sale_count")
+            )
+        closed = closed_at(micros("window_end"), F.lit(newest).cast("bigint"))
+        totals.persist()
+        write_batch(totals.where(closed), output, batch_id)
+        write_batch(totals.where(~closed), open_table, batch_id)
+        totals.unpersist()
+
+    feed = parquet_feed(spark, landing, SCHEMAS["sale_records"])
+    run_available(feed.writeStream.foreachBatch(callback).option("checkpointLocation", checkpoint))
+
+
+def sales_windows(spark: SparkSession, open_table: str, output: str) -> DataFrame:
+    """At the end of the feed: the windows written so far and those still open."""
+    rows = read_batches(spark, output).drop("batch_id").unionByName(_latest_partition(spark, open_table))
+    return rows.select(
+        "month", "window_start", "window_end", F.col("first.category").alias("first_category"),
+        F.col("first.product").alias("first_product"), "total_profit", "sale_count",
+    )

@@ -38,6 +38,16 @@ def read_batches(spark: SparkSession, table: str, before: int | None = None) ->
     return df
 
 
+def read_batch(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """Rows that ``write_batch`` wrote for one batch, found without listing the others; None if there are none."""
+    try:
+        return spark.read.parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+    except AnalysisException as error:
+        if error.getCondition() not in _NO_TABLE:
+            raise
+        return None
+
+
 def batch_table_writer(outputs: Callable[[DataFrame, int], dict[str, DataFrame]]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` callback writing every named output of a micro-batch idempotently.
 
