@@ -33,3 +33,9 @@ def test_hits_scans(spark, odd_dir):
     h = hits.read_hits(spark, odd_dir)
     _same(hits.visitor_sessions(h, bucket_us=duration_us(5, "min")), hits.visitor_sessions(h, bucket_us=duration_us(30, "d")))
     _same(hits.running_distinct_records(h, duration_us(1, "s")), hits.running_distinct_records(h, duration_us(30, "d")))
+
+
+def test_site_moves_do_not_depend_on_bucket(spark, sf_small):
+    h = hits.read_hits(spark, sf_small)
+    hourly = sorted(map(tuple, hits.site_moves(h).collect()))
+    assert hourly and hourly == sorted(map(tuple, hits.site_moves(h, bucket_us=7 * 60_000_000).collect()))
