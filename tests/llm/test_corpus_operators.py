@@ -71,6 +71,20 @@ def test_quality_verdicts(spark, docs):
     assert quality_rules.judge_quality(empty(spark), labels).count() == 0
 
 
+def test_labels_decide_what_junk_is(spark):
+    """Junk (made up for the test) that is only a little richer in marks than prose, or has none."""
+    rng = random.Random(11)
+
+    def text(marks: float) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) + ("," if rng.random() < marks else "") for _ in range(400))
+
+    rows = [(i, text({18: 0.35, 19: 0.0}.get(i % 20, 0.12))) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 20 < 18)) for i, _ in rows], "doc_id long, quality int")
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    assert all(not r.kept for r in got if r.doc_id % 20 >= 18)
+    assert sum(r.kept for r in got) >= 0.99 * 540
+
+
 def test_isolation_forest_finds_outliers():
     rng = np.random.default_rng(3)
     rows = np.concatenate([rng.normal(size=(500, 3)), rng.normal(12, 1, size=(5, 3))])
