@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.texts import Texts, pieces, worker_state
-from eddy.llm.tokens import encode_spans, load_tokenizer, spaced_words
+from eddy.llm.tokens import encode_texts, load_tokenizer
 from eddy.sources.tables import read_table
 
 SECTION_END = "\n"
@@ -65,8 +65,7 @@ def count_section_tokens(docs: DataFrame, tokenizer_path: str, *, section_end: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches, "text"):
             texts = Texts.of(part.column("text"))
-            stretch = spaced_words(texts)
-            ids, lengths = encode_spans(texts, stretch, tokenizer_path)
+            ids, lengths = encode_texts(part.column("text").fill_null("").to_pylist(), tokenizer_path)
             size = _token_bytes(tokenizer_path)[ids]
             end = np.cumsum(size)
             after = np.flatnonzero(texts.data == separator) + 1
@@ -77,11 +76,10 @@ def count_section_tokens(docs: DataFrame, tokenizer_path: str, *, section_end: s
             tokens = np.bincount(owners(end - size, end, section), minlength=len(section))
             first_char = np.concatenate(([0], np.cumsum((texts.data & 0xC0) != 0x80)))
             bounds = np.append(section, len(texts.data))
-            totals = np.bincount(np.repeat(stretch.text, lengths), minlength=len(texts))
             number = np.arange(len(section)) - np.searchsorted(text, text)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(text)), pa.array(number), pa.array(np.diff(first_char[bounds])),
-                 pa.array(tokens), pa.array(totals[text])],
+                 pa.array(tokens), pa.array(lengths[text])],
                 ["doc_id", "section", "n_chars", "n_tokens", "doc_tokens"],
             )
 

@@ -176,6 +176,15 @@ def test_line_tokens_add_up(docs, texts):
     assert token_counts.owners(np.array([0, 3, 2, 3]), np.array([3, 5, 7, 12]), section).tolist() == [0, 0, 1, 1]
 
 
+def test_line_tokens_beside_no_break_spaces(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["a\n\u00a0\u00a0b", "a\n\n\u00a0b", "a \u2003 b\n\u3000c", "\u00a0", "a"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in token_counts.count_section_tokens(df, path).collect():
+        assert r.doc_tokens == len(tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids)
+
+
 def test_language_model_on_unseen_texts(spark):
     rng = random.Random(5)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["ße", "rü", "tz"]}
