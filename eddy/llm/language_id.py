@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddy.llm.staging import staged
 from eddy.llm.texts import Texts, mix, pieces, worker_state
 from eddy.sources.tables import read_table
 
@@ -154,42 +155,58 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.02, 20, 61), key=loss))
 
 
+def text_sample(docs: DataFrame, per_language: int) -> DataFrame:
+    """``lang``, ``text`` and ``place`` (from 1) of the ``per_language`` distinct texts with the smallest hashes.
+
+    Copies of a text count once, however many there are.
+    """
+    keyed = docs.select("lang", "text", F.xxhash64("text").alias("text_key"))
+    in_order = Window.partitionBy("lang").orderBy("text_key")
+    smallest = (
+        keyed.select("lang", "text_key").distinct()
+        .withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= per_language)
+    )
+    return staged(
+        keyed.join(F.broadcast(smallest), ["lang", "text_key"]).groupBy("lang", "text_key", "place").agg(F.min("text").alias("text"))
+        .select("lang", "text", "place"),
+        "language-sample",
+    )
+
+
 def train_language_model(docs: DataFrame, *, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Fit on ``text`` and ``lang``; rows without either are left out. None without any rows.
 
-    Document frequencies cover all rows. The fit takes about
-    ``sample_per_language`` rows of each language, chosen by the hash of their
-    text; a quarter of them only sets the temperature.
+    Document frequencies cover all rows. The fit takes ``sample_per_language``
+    distinct texts of each language, those with the smallest hashes, or all if
+    there are fewer; every fourth of them only sets the temperature.
     """
     usable = docs.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
-    if not sizes:
+    chosen = text_sample(usable, sample_per_language)
+    languages = sorted(r["lang"] for r in chosen.select("lang").distinct().collect())
+    if not languages:
         return None
-    languages = sorted(sizes)
     frequency = document_frequencies(usable)
     idf = (np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1).astype(np.float32)
 
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample_per_language / sizes[k]))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for few, counts in _counted(batches):
             text, bucket = np.nonzero(counts)
             ends = np.cumsum(np.bincount(text, minlength=few.num_rows))
             offsets = pa.array(np.concatenate(([0], ends)).astype(np.int32))
             lists = [pa.ListArray.from_arrays(offsets, pa.array(v.astype(np.int32))) for v in (bucket, counts[text, bucket])]
-            yield pa.RecordBatch.from_arrays([few.column("lang"), *lists], ["lang", "bucket", "n"])
+            yield pa.RecordBatch.from_arrays([few.column("lang"), few.column("place"), *lists], ["lang", "place", "bucket", "n"])
 
     sample = (
-        usable.where(drawn < share[F.col("lang")]).select("lang", "text")
-        .mapInArrow(run, "lang string, bucket array<int>, n array<int>").toPandas()
+        chosen.mapInArrow(run, "lang string, place int, bucket array<int>, n array<int>").toPandas()
+        .sort_values(["place", "lang"], ignore_index=True)
     )
     labels = np.array([languages.index(x) for x in sample["lang"]], dtype=np.int64)
     rows = []
     for bucket, n in zip(sample["bucket"], sample["n"]):
         value = np.log1p(n) * idf[bucket]
         rows.append((bucket, value / max(np.linalg.norm(value), 1e-9)))
-    seen, unseen = [i for i in range(len(rows)) if i % 4 < 3], [i for i in range(len(rows)) if i % 4 == 3]
+    fourth = sample["place"].to_numpy() % 4 == 0
+    seen, unseen = np.flatnonzero(~fourth), np.flatnonzero(fourth)
     weights = fit_leader([rows[i] for i in seen], labels[seen], len(languages))
     scores = np.array([rows[i][1] @ weights[rows[i][0]] + weights[-1] for i in unseen]).reshape(-1, len(languages))
     return LanguageModel(languages, idf, weights.astype(np.float32), fit_temperature(scores, labels[unseen]))

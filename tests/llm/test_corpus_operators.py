@@ -185,6 +185,14 @@ def test_line_tokens_beside_no_break_spaces(spark):
         assert r.doc_tokens == len(tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids)
 
 
+def test_language_sample_takes_each_text_once(spark):
+    rows = [(lang, f"{lang} text {i}") for lang, n in (("aa", 3), ("bb", 30)) for i in range(n) for _ in range(50)]
+    df = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    got = [(r.lang, r.text) for r in language_id.text_sample(df, 10).collect()]
+    assert len(set(got)) == len(got) and Counter(lang for lang, _ in got) == {"aa": 3, "bb": 10}
+    assert language_id.train_language_model(df, sample_per_language=1).languages == ["aa", "bb"]
+
+
 def test_language_model_on_unseen_texts(spark):
     rng = random.Random(5)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["ße", "rü", "tz"]}
