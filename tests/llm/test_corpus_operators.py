@@ -150,6 +150,15 @@ def test_recurring_lines_go_and_copies_stay(docs, texts):
             assert got[i].text == t
 
 
+def test_distinct_lines_of_one_shape_stay(spark):
+    """Table rows and long lines with a common start are no template; filled-in lines are (all made up for the test)."""
+    words = lambda i, n: " ".join(f"{'abcdefgh'[i]}{c}" for c in "ijklmnopqrstuvwxyz"[:n])
+    own = [f"{i} 1{i} 2{i} 3{i}\n| {i} | 1{i} | 2{i} |\nthe same eight words begin each of these {words(i, 12)}\n{words(i, 9)}\n{words(i, 7)}\n{words(i, 6)}\n{words(i, 5)}\n{words(i, 4)}" for i in range(6)]
+    rows = [(i, f"{text}\n Page {i} of 1{i}\n| - | 0 | - | 0 |") for i, text in enumerate(own)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_dropped) for r in got} == {i: (text, 2) for i, text in enumerate(own)}
+
+
 def test_packing_round_trip(spark, docs, texts):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     tokenizer = Tokenizer.from_file(path)
