@@ -69,7 +69,7 @@ class Grammar:
                 head[1:] = sequence[1:] != sequence[:-1]
             child, parent = np.flatnonzero(head), np.cumsum(head) - 1
             size = np.diff(np.append(child, len(sequence)))
-            joined = mix(sequence[child] * _ODD + size.astype(np.uint64))
+            joined = mix((~sequence[child]) * _ODD + size.astype(np.uint64))
             if turn % 2:
                 joined = mix(joined + sequence[child + size - 1])
             else:
