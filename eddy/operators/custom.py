@@ -53,6 +53,36 @@ def map_windows(
     return rows.select(*keys, "window_start", "window_end", F.inline(fn(F.col("__eddy_rows"))))
 
 
+def apply_to_windows(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_us: Column,
+    size_us: int,
+    columns: Sequence[str],
+    fn: Callable[[Column], Column] | Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str | None = None,
+) -> DataFrame:
+    """The rows that ``fn`` makes of each key's rows in each tumbling window, after the keys, ``window_start`` and ``window_end``.
+
+    Without ``schema``, ``fn`` is a function of an array of rows, as in ``map_windows``.
+    With it, ``fn`` is a Python function that gets a pandas frame of ``columns`` and
+    returns one with the columns of ``schema``, of any length.
+    """
+    if schema is None:
+        return map_windows(df, keys, time_us, size_us, columns, fn)
+    frame = [*keys, "window_start", "window_end"]
+    windowed = with_tumbling_window(df, time_us, size_us).where(F.col("window_start").isNotNull()).select(*frame, *columns)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        made = fn(rows[list(columns)])
+        for i, name in enumerate(frame):
+            made.insert(i, name, rows[name].iloc[0])
+        return made
+
+    made = df.sparkSession.createDataFrame([], schema).schema
+    return windowed.groupBy(*keys, "window_start").applyInPandas(run, T.StructType([*windowed.select(*frame).schema, *made]))
+
+
 def fold_bounded_groups(
     df: DataFrame,
     keys: Sequence[str],

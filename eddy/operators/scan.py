@@ -89,6 +89,7 @@ def prefix_scan(
     keys: Sequence[str] = (),
     exclusive: bool = False,
     peers: bool = False,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per aggregate holding its running value in ``order`` per ``keys``.
 
@@ -101,6 +102,9 @@ def prefix_scan(
     ``bucket`` may name an existing column; it is then kept, so a following
     scan over the same ``(keys, bucket)`` reuses this scan's partitioning
     instead of shuffling again.
+
+    ``before`` holds the totals of all rows that came earlier, one row per key, as
+    ``running_totals`` gives them; the running values then continue from there.
     """
     if exclusive and peers:
         raise ValueError("exclusive and peers frames cannot be combined")
@@ -150,12 +154,40 @@ def prefix_scan(
     # aggregation ships one row per (keys, bucket) and task, far less than a
     # second shuffle of the rows.
     summary = base.groupBy(*part).agg(*totals)
+    if before is not None:
+        # The totals of earlier rows stand in front of a key's first bucket.
+        earlier = [F.col(agg.name).alias(f"__eddy_tot{i}") for i, agg in enumerate(aggs)]
+        summary = summary.unionByName(before.select(*keys, F.lit(None).alias(b), *earlier))
     prior_df = summary.select(*part, *priors)
     joined = local_df.join(prior_df, on=part, how="inner")
     keep = [F.col(c) for c in df.columns]
     return joined.select(*keep, *outs)
 
 
+_TOTALS = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+
+
+def partial_totals(aggs: Sequence[RunningAgg]) -> list[Column]:
+    """Aggregates of rows, one per running aggregate and named like it; ``merged_totals`` puts several together."""
+    return [_TOTALS[agg.kind](agg.expr).alias(agg.name) for agg in aggs]
+
+
+def merged_totals(aggs: Sequence[RunningAgg]) -> list[Column]:
+    """Aggregates over rows of ``partial_totals``."""
+    return [(F.sum if agg.kind == "count" else _TOTALS[agg.kind])(agg.name).alias(agg.name) for agg in aggs]
+
+
+def running_totals(df: DataFrame, aggs: Sequence[RunningAgg], keys: Sequence[str], before: DataFrame | None = None) -> DataFrame:
+    """Where the running values of ``aggs`` stand after ``df``: one row per key, ``before`` included.
+
+    A running distinct count has no totals of this kind.
+    """
+    totals = df.groupBy(*keys).agg(*partial_totals(aggs))
+    if before is None:
+        return totals
+    return totals.unionByName(before.select(*totals.columns)).groupBy(*keys).agg(*merged_totals(aggs))
+
+
 def _combine(kind: str, prior: Column, local: Column) -> Column:
     if kind in ("count", "rank"):
         return F.coalesce(prior, F.lit(0)).cast("bigint") + F.coalesce(local, F.lit(0))

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.timecols import bucket_of, floor_to
 from eddy.operators.materialize import checkpointed
-from eddy.operators.scan import prefix_scan, running_max
+from eddy.operators.scan import RunningAgg, merged_totals, partial_totals, prefix_scan, running_max
 
 
 def with_tumbling_window(
@@ -82,3 +82,47 @@ def with_gap_sessions(
     x = checkpointed(x.withColumn(mark, F.when(starts, F.col(t))))
     x = prefix_scan(x, [running_max(session, mark)], order=[t], bucket=b, keys=keys, peers=True)
     return x.drop(t, prev, mark, b)
+
+
+def gap_session_totals(
+    df: DataFrame,
+    time_us: Column,
+    gap_us: int,
+    aggs: Sequence[RunningAgg],
+    *,
+    keys: Sequence[str] = (),
+    bucket_us: int,
+    open_sessions: DataFrame | None = None,
+    open_until_us: int | None = None,
+) -> DataFrame:
+    """One row per gap session: ``keys``, ``first_us``, ``last_us`` and the totals of ``aggs``.
+
+    Sessions are those of ``with_gap_sessions``. Each bucket of time first sums up its
+    own fragments of sessions. Only those within a gap of the bucket's ends can go on
+    in another bucket; they meet by key and are put together, two per key and bucket
+    at most, while all others are finished where they are.
+
+    ``open_sessions`` are rows of an earlier result that may go on in ``df``. They are
+    joined with what begins no later than ``open_until_us``, which has to be at least a
+    gap after the last of them.
+    """
+    t, b, first, spot = "__eddy_t", "__eddy_sb", "first_us", "__eddy_spot"
+    rows = df.withColumn(t, time_us).withColumn(b, bucket_of(F.col(t), bucket_us))
+    inside = Window.partitionBy(*keys, b).orderBy(t)
+    since = F.col(t) - F.lag(t).over(inside)
+    rows = rows.withColumn("__eddy_mark", F.when(since.isNull() | (since > gap_us), F.col(t)))
+    rows = rows.withColumn(first, F.max("__eddy_mark").over(inside))
+    parts = rows.groupBy(*keys, b, first).agg(F.max(t).alias("last_us"), *partial_totals(aggs))
+    border = (F.col(first) - F.col(b) * bucket_us < gap_us) | ((F.col(b) + 1) * bucket_us - F.col("last_us") <= gap_us)
+    if open_until_us is not None:
+        border = border | (F.col(first) <= open_until_us)
+    parts = parts.withColumn(spot, F.when(~border, F.col(first))).drop(b)
+    if open_sessions is not None:
+        parts = parts.unionByName(open_sessions.withColumn(spot, F.lit(None).cast("bigint")).select(*parts.columns))
+    along = Window.partitionBy(*keys, spot).orderBy(first)
+    reach = F.max("last_us").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("__eddy_reach", reach)
+    opens = F.col("__eddy_reach").isNull() | (F.col(first) - F.col("__eddy_reach") > gap_us)
+    parts = parts.withColumn("__eddy_session", F.max(F.when(opens, F.col(first))).over(along))
+    whole = parts.groupBy(*keys, spot, "__eddy_session").agg(F.max("last_us").alias("last_us"), *merged_totals(aggs))
+    return whole.withColumnRenamed("__eddy_session", first).drop(spot)

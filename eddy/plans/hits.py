@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.timecols import bucket_of, duration_us, micros, utc_day
-from eddy.operators.custom import map_windows
+from eddy.operators.custom import apply_to_windows
 from eddy.operators.joins import as_of_lookup, enrich_from_lookup, latest_versions
 from eddy.operators.materialize import checkpointed
 from eddy.operators.scan import prefix_scan, running_distinct
@@ -362,13 +362,22 @@ def longer_than_mean(hits: Column) -> Column:
     )))
 
 
+def site_windows_processed(
+    hits: DataFrame, process: Callable = longer_than_mean, schema: str | None = None, size_us: int = DOMESTIC_WINDOW_US
+) -> DataFrame:
+    """What ``process`` makes of the hits of each website and arrival window.
+
+    It gets ``hit_id`` and ``time_spent`` of a whole window: as an array of rows, or as a
+    pandas frame if ``schema`` names the columns that it returns.
+    """
+    return apply_to_windows(hits, ["website"], micros("arrival_time"), size_us, ["hit_id", "time_spent"], process, schema)
+
+
 def site_window_process(
-    spark: SparkSession, base_dir: str, process: Callable[[Column], Column] = longer_than_mean
+    spark: SparkSession, base_dir: str, process: Callable = longer_than_mean, schema: str | None = None
 ) -> DataFrame:
     """The rows that ``process`` makes of each website's hits in each arrival window."""
-    return map_windows(
-        read_hits(spark, base_dir), ["website"], micros("arrival_time"), DOMESTIC_WINDOW_US, ["hit_id", "time_spent"], process
-    )
+    return site_windows_processed(read_hits(spark, base_dir), process, schema)
 
 
 def hits_site_hourly_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,6 +41,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("list_seq", _L), ("emp_id", _S), ("name", _S), ("role", _S), ("dept", _S),
         ("dept_code", _S), ("listed_time", _TS),
     ),
+    "staff_feed": _schema(
+        ("line_seq", _L), ("emp_id", _S), ("name", _S), ("role", _S), ("dept", _S), ("dept_code", _S), ("read_time", _TS),
+    ),
     "text_lines": _schema(("line_no", _L), ("line", _S)),
     "person_names": _schema(("person_id", _L), ("name", _S)),
     "person_places": _schema(("person_id", _L), ("state", _S)),

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -37,6 +38,21 @@ def text_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | Non
     return reader.text(folder)
 
 
+# Where a line stands in a feed of text files: the file, the part of it that one task reads, and the line.
+LINE_ORDER = ["file_path", "file_block_start", "line_in_task"]
+
+
+def ordered_text_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Like ``text_feed``, with what ``with_line_order`` needs to put the lines of a micro-batch in order."""
+    lines = text_feed(spark, folder, max_files_per_trigger)
+    return lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+
+
+def with_line_order(batch: DataFrame) -> DataFrame:
+    """A micro-batch of ``ordered_text_feed`` with the columns ``LINE_ORDER``: files by path, then lines as they stand."""
+    return batch.withColumn("line_in_task", F.monotonically_increasing_id())
+
+
 def file_listing_feed(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -9,6 +9,8 @@ log) or batch-partitioned tables written idempotently from ``foreachBatch``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -112,14 +114,14 @@ def run_batched_sink(
 READING_LINE_FIELDS = 3
 
 
-def parse_reading_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``key,time,value`` lines as typed readings, and the unparsable lines with their text."""
+def parse_reading_lines(lines: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``key,time,value`` lines as typed readings (with the columns ``keep``), and the unparsable lines with their text."""
     parts = F.split(F.col("value"), ",", -1)
     key, ts, reading = (strict_long(F.element_at(parts, i)) for i in (1, 2, 3))
     ok = (F.size(parts) == READING_LINE_FIELDS) & key.isNotNull() & ts.isNotNull() & reading.isNotNull()
     checked = lines.withColumn("__ok", F.coalesce(ok, F.lit(False)))
     parsed = checked.where("__ok").select(
-        key.alias("sensor_key"), ts.alias("ts_ms"), reading.alias("reading")
+        key.alias("sensor_key"), ts.alias("ts_ms"), reading.alias("reading"), *keep
     )
     rejected = checked.where(~F.col("__ok")).select(F.col("value").alias("line"))
     return parsed, rejected

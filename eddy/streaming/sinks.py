@@ -14,10 +14,12 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
 # What Spark reports for a folder that is missing or holds no file yet.
 _NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+_CARRIED = "__eddy_carried"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -48,6 +50,46 @@ def read_batch(spark: SparkSession, table: str, batch_id: int) -> DataFrame | No
         return None
 
 
+def read_output(spark: SparkSession, table: str, schema: str | T.StructType) -> DataFrame:
+    """What a job has written to ``table`` so far, with the columns of ``schema``; no rows before its first output."""
+    columns = spark.createDataFrame([], schema)
+    try:
+        rows = spark.read.schema(columns.schema).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() not in _NO_TABLE:
+            raise
+        return columns
+    return rows.select(*columns.columns)
+
+
+def carry(df: DataFrame, table: str, batch_id: int) -> None:
+    """Keep ``df``, where a job stands after batch ``batch_id``, for the next batch.
+
+    Two places are used in turn. The state that a batch starts from stays untouched until
+    the batch is done, so a repeated batch finds it again, and nothing piles up.
+    """
+    mark = df.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN))
+    rows = mark.unionByName(df.withColumns({_CARRIED: F.lit(True), BATCH_COLUMN: F.lit(batch_id).cast("bigint")}), allowMissingColumns=True)
+    rows.write.mode("overwrite").parquet(f"{table}/place={batch_id % 2}")
+
+
+def carried(spark: SparkSession, table: str, batch_id: int | None = None) -> DataFrame | None:
+    """What ``carry`` kept after batch ``batch_id``, or after the last one; None if there was no such batch."""
+    if batch_id is not None and batch_id < 0:
+        return None
+    places = "*" if batch_id is None else batch_id % 2
+    try:
+        rows = spark.read.parquet(f"{table}/place={places}")
+    except AnalysisException as error:
+        if batch_id is None and error.getCondition() in _NO_TABLE:
+            return None
+        raise
+    newest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if batch_id is not None and newest != batch_id:
+        raise RuntimeError(f"{table} holds the state after batch {newest}, not {batch_id}; state and checkpoint belong together")
+    return rows.where(F.col(_CARRIED) & (F.col(BATCH_COLUMN) == newest)).drop(BATCH_COLUMN, _CARRIED, "place")
+
+
 def batch_table_writer(outputs: Callable[[DataFrame, int], dict[str, DataFrame]]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` callback writing every named output of a micro-batch idempotently.
 
