@@ -56,6 +56,29 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# One pass per step: rows that aren't done yet take the step, all others stay where they are.
+RECURSION = """
+WITH RECURSIVE stepped (seed, final_value, steps) MAX RECURSION LEVEL {levels} AS (
+  SELECT {value}, {value}, 0L FROM {seeds}
+  UNION ALL
+  SELECT seed, if(steps < {limit}, {step}, raise_error('rows still active after {limit} iterations')), steps + 1L
+  FROM stepped WHERE NOT ({done})
+)
+SELECT seed, final_value, steps FROM stepped WHERE {done}
+"""
+
+
+def iterate_recursively(seeds: DataFrame, value: str, step: str, done: str, max_iterations: int) -> DataFrame:
+    """``seed``, ``final_value`` and ``steps`` of every row, by a recursive SQL table.
+
+    ``step`` and ``done`` are SQL expressions of ``final_value``. The rows of all steps count against
+    ``spark.sql.cteRecursionRowLimit``, so this suits few seeds or few steps; ``iterate_until`` takes any number.
+    The query fails when it runs if a row needs more than ``max_iterations`` steps.
+    """
+    text = RECURSION.format(levels=max_iterations + 3, value=value, seeds="{seeds}", limit=max_iterations, step=step, done=done)
+    return seeds.sparkSession.sql(text, seeds=seeds)
+
+
 def iterate_affine(
     df: DataFrame,
     value: str,

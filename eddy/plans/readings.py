@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from eddy.functions.timecols import bucket_of, duration_us, micros
 from eddy.operators.count_windows import count_window_groups
+from eddy.operators.iterate import iterate_recursively
 from eddy.operators.materialize import checkpointed
 from eddy.operators.time_windows import with_gap_sessions, with_sliding_windows, with_tumbling_window
 from eddy.operators.watermarks import closed_at, with_feed_watermark
+from eddy.sources.generate import number_sequence
 from eddy.sources.tables import read_table
 
 # Arrival-time bucket of the watermark scan and event-time bucket of the
@@ -228,6 +230,30 @@ def value_count_window_reduce(
     return groups.select("sensor_key", "group_index", reduced.alias("reduced"))
 
 
+# ---------------------------------------------------------------- iteration over a generated sequence
+
+
+def readings_iterate_sequence(spark: SparkSession, base_dir: str, target: int = 10, max_steps: int = 1000) -> DataFrame:
+    """Every number from 0 to the largest sensor key, raised by one until it is ``target``, with the steps it took.
+
+    Numbers above the target never reach it; each row says how many there are. The
+    query fails if a number needs more than ``max_steps``.
+    """
+    largest = read_readings(spark, base_dir).agg(F.max("sensor_key")).first()[0]
+    sequence = number_sequence(spark, 0, -1 if largest is None else largest)
+    above = sequence.where(F.col("value") > target).count()
+    reached = iterate_recursively(sequence.where(F.col("value") <= target), "value", "final_value + 1", f"final_value = {target}", max_steps)
+    return reached.withColumn("above_target", F.lit(above).cast("bigint"))
+
+
+READINGS_ITERATE_SEQUENCE_DUCKDB = """
+WITH m AS (SELECT max(sensor_key) AS largest FROM sensor_readings)
+SELECT CAST(i AS BIGINT) AS seed, CAST(10 AS BIGINT) AS final_value, CAST(10 - i AS BIGINT) AS steps,
+       CAST(greatest(largest - 10, 0) AS BIGINT) AS above_target
+FROM m, range(0, 11) t(i) WHERE i <= largest
+"""
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _WM_DUCKDB = """
