@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.functions.timecols import bucket_of, duration_us
+from eddy.operators.scan import busy_key_bucket, prefix_scan, running_max
 
 # Join strategies a caller may ask for, as Spark join hints per side.
 STRATEGIES = {
@@ -84,28 +86,27 @@ def as_of_lookup(
     version_time: str,
     version_value: str,
     out: str,
+    slice_us: int = duration_us(1, "h"),
 ) -> DataFrame:
     """Attach to each event the latest version of its key published at or before it.
 
     Versions are never deleted; among versions published at the same time the
     greatest value wins. Events with no version in force yet are dropped.
 
-    Versions become validity ranges ``[published, next published)``, joined on the
-    key with a range condition, so an event is compared with the versions of its
-    own key only.
+    Versions and events are put in one order of time per key, where every event sees the
+    latest version before it; that version's value is then looked up by key and time. The
+    work grows with events plus versions, and a key with most of the events is split
+    into slices of time.
     """
+    key, at, kind, since = "__eddy_k", "__eddy_at", "__eddy_event", "__eddy_from"
     v = versions.select(
-        F.col(version_key).alias("__eddy_k"),
-        F.unix_micros(F.col(version_time)).alias("__eddy_from"),
-        F.col(version_value).alias("__eddy_v"),
-    ).where(F.col("__eddy_k").isNotNull() & F.col("__eddy_from").isNotNull())
-    v = v.groupBy("__eddy_k", "__eddy_from").agg(F.max("__eddy_v").alias("__eddy_v"))
-    following = F.lead("__eddy_from").over(Window.partitionBy("__eddy_k").orderBy("__eddy_from"))
-    at = F.unix_micros(F.col(event_time))
-    in_force = (
-        (F.col(event_key) == F.col("__eddy_k"))
-        & (at >= F.col("__eddy_from"))
-        & (F.col("__eddy_to").isNull() | (at < F.col("__eddy_to")))
-    )
-    joined = events.join(v.withColumn("__eddy_to", following), in_force, "inner")
-    return joined.withColumn(out, F.col("__eddy_v")).drop("__eddy_k", "__eddy_from", "__eddy_to", "__eddy_v")
+        F.col(version_key).alias(key), F.unix_micros(F.col(version_time)).alias(at), F.col(version_value).alias(out)
+    ).where(F.col(key).isNotNull() & F.col(at).isNotNull())
+    v = v.groupBy(key, at).agg(F.max(out).alias(out))
+    e = events.withColumns({key: F.col(event_key), at: F.unix_micros(F.col(event_time)), kind: F.lit(True)})
+    # False comes before true, so a version is in force for events of its own moment.
+    feed = e.unionByName(v.select(key, at, F.lit(False).alias(kind)), allowMissingColumns=True)
+    slices = busy_key_bucket(e, [key], bucket_of(F.col(at), slice_us))
+    seen = prefix_scan(feed, [running_max(since, F.when(~F.col(kind), F.col(at)))], keys=[key], order=[at, kind], bucket=slices)
+    in_force = v.withColumnRenamed(at, since)
+    return seen.where(F.col(kind) & F.col(since).isNotNull()).join(in_force, [key, since]).select(*events.columns, out)

@@ -38,7 +38,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_KINDS = {"sum", "count", "min", "max", "rank"}
+_KINDS = {"sum", "count", "min", "max", "rank", "set"}
 
 
 @dataclass(frozen=True)
@@ -76,6 +76,11 @@ def running_distinct(name: str) -> RunningAgg:
     return RunningAgg(name, "rank", None)
 
 
+def distinct_values(name: str, expr: Column | str) -> RunningAgg:
+    """The distinct values of ``expr`` as an array; for totals only, of groups with few of them."""
+    return RunningAgg(name, "set", _c(expr))
+
+
 def _c(expr: Column | str) -> Column:
     return F.col(expr) if isinstance(expr, str) else expr
 
@@ -108,6 +113,8 @@ def prefix_scan(
     """
     if exclusive and peers:
         raise ValueError("exclusive and peers frames cannot be combined")
+    if any(agg.kind == "set" for agg in aggs):
+        raise ValueError("sets of distinct values have no running form")
     keys = list(keys)
     order_cols = [_c(o) for o in order]
     named_bucket = isinstance(bucket, str)
@@ -164,7 +171,29 @@ def prefix_scan(
     return joined.select(*keep, *outs)
 
 
-_TOTALS = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+# Keys followed by the sketch of busy keys, and how many of them it may return.
+TRACKED_KEYS = 20_000
+BUSY_KEYS = 5_000
+# Rows of one key that a task puts in order without being split further.
+ROWS_AT_ONCE = 100_000
+
+
+def busy_key_bucket(df: DataFrame, keys: Sequence[str], bucket: Column, rows_at_once: int = ROWS_AT_ONCE) -> Column:
+    """``bucket`` (a whole number) for keys with more than ``rows_at_once`` rows, and one bucket for each other key.
+
+    With few rows per key and bucket the table of bucket totals would be nearly as long as
+    the data, though only busy keys have to be split. A frequent-items sketch of fixed size
+    finds them in one pass over the keys. Which keys are split changes no result.
+    """
+    key = F.xxhash64(*keys)
+    found = df.select(key.alias("key")).agg(F.expr(f"approx_top_k(key, {BUSY_KEYS}, {TRACKED_KEYS})")).first()[0] or []
+    busy = [r["item"] for r in found if r["count"] > rows_at_once]
+    split = F.when(key.isin(busy), bucket).otherwise(0) if busy else F.lit(0)
+    return F.when(bucket.isNotNull(), split.cast("bigint"))
+
+
+_TOTALS = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "set": F.collect_set}
+_MERGED = {**_TOTALS, "count": F.sum, "set": lambda name: F.array_distinct(F.flatten(F.collect_list(name)))}
 
 
 def partial_totals(aggs: Sequence[RunningAgg]) -> list[Column]:
@@ -174,7 +203,7 @@ def partial_totals(aggs: Sequence[RunningAgg]) -> list[Column]:
 
 def merged_totals(aggs: Sequence[RunningAgg]) -> list[Column]:
     """Aggregates over rows of ``partial_totals``."""
-    return [(F.sum if agg.kind == "count" else _TOTALS[agg.kind])(agg.name).alias(agg.name) for agg in aggs]
+    return [_MERGED[agg.kind](agg.name).alias(agg.name) for agg in aggs]
 
 
 def running_totals(df: DataFrame, aggs: Sequence[RunningAgg], keys: Sequence[str], before: DataFrame | None = None) -> DataFrame:

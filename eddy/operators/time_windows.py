@@ -8,6 +8,7 @@ time zone. Empty windows produce no row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,6 +85,37 @@ def with_gap_sessions(
     return x.drop(t, prev, mark, b)
 
 
+def sliding_totals(
+    df: DataFrame,
+    time_us: Column,
+    size_us: int,
+    slide_us: int,
+    aggs: Sequence[RunningAgg],
+    *,
+    keys: Sequence[str] = (),
+    watermark_us: Column | None = None,
+) -> DataFrame:
+    """The totals of ``aggs`` per key and sliding window, with ``window_start`` and ``window_end``.
+
+    Rows are summed up once, in panes of which every window is made, and windows put the
+    totals of their panes together. With ``watermark_us`` a row leaves out the windows
+    that had closed under it.
+    """
+    if size_us <= 0 or slide_us <= 0:
+        raise ValueError("window size and slide must be positive")
+    pane, since = "__eddy_pane", "__eddy_since"
+    rows = df.withColumn(pane, floor_to(time_us, gcd(size_us, slide_us)))
+    first_open = floor_to(F.col(pane) - size_us, slide_us) + slide_us
+    if watermark_us is not None:
+        first_open = F.greatest(first_open, floor_to(watermark_us - size_us, slide_us) + slide_us)
+    last = floor_to(F.col(pane), slide_us)
+    panes = rows.withColumn(since, first_open).where(F.col(since) <= last).groupBy(*keys, pane, since).agg(*partial_totals(aggs))
+    windows = panes.withColumn("__eddy_ws", F.explode(F.sequence(F.col(since), last, F.lit(slide_us).cast("bigint"))))
+    totals = windows.groupBy(*keys, "__eddy_ws").agg(*merged_totals(aggs))
+    start, end = F.timestamp_micros("__eddy_ws"), F.timestamp_micros(F.col("__eddy_ws") + size_us)
+    return totals.withColumns({"window_start": start, "window_end": end}).drop("__eddy_ws")
+
+
 def gap_session_totals(
     df: DataFrame,
     time_us: Column,

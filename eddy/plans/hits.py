@@ -20,8 +20,8 @@ from eddy.functions.timecols import bucket_of, duration_us, micros, utc_day
 from eddy.operators.custom import apply_to_windows
 from eddy.operators.joins import as_of_lookup, enrich_from_lookup, latest_versions
 from eddy.operators.materialize import checkpointed
-from eddy.operators.scan import prefix_scan, running_distinct
-from eddy.operators.time_windows import with_gap_sessions, with_tumbling_window
+from eddy.operators.scan import busy_key_bucket, distinct_values, prefix_scan, running_count, running_distinct, running_sum
+from eddy.operators.time_windows import gap_session_totals, with_tumbling_window
 from eddy.operators.watermarks import closed_at, with_feed_watermark
 from eddy.session import work_folder
 from eddy.sources.tables import SCHEMAS, read_table
@@ -129,7 +129,7 @@ def running_distinct_records(hits: DataFrame, bucket_us: int = FEED_BUCKET_US) -
         [running_distinct("distinct_so_far")],
         keys=["website"],
         order=["arrival_time", "hit_id"],
-        bucket=bucket_of(micros("arrival_time"), bucket_us),
+        bucket=busy_key_bucket(hits, ["website"], bucket_of(micros("arrival_time"), bucket_us)),
     )
     return scanned.select("website", "hit_id", "arrival_time", "distinct_so_far")
 
@@ -267,16 +267,12 @@ def visitor_sessions(
     huge share of the hits is spread over event-time buckets.
     """
     h = redeliveries_removed(hits.where(F.col("visitor_id").isNotNull()), "visitor_id", "event_time", "website", "time_spent")
-    # Only these columns are materialised between the two session scans.
-    h = h.select("visitor_id", "event_time", "website", "time_spent")
-    labelled = with_gap_sessions(h, micros("event_time"), gap_us, keys=["visitor_id"], bucket_us=bucket_us)
-    return labelled.groupBy("visitor_id", "session_start_us").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("hits"),
-        F.count_distinct("website").alias("sites"),
-        F.sum(F.col("time_spent").cast("bigint")).alias("total_time_spent"),
-    ).drop("session_start_us")
+    totals = [running_count("hits"), distinct_values("__sites", "website"), running_sum("total_time_spent", F.col("time_spent").cast("bigint"))]
+    sessions = gap_session_totals(h, micros("event_time"), gap_us, totals, keys=["visitor_id"], bucket_us=bucket_us)
+    return sessions.select(
+        "visitor_id", F.timestamp_micros("first_us").alias("session_start"), F.timestamp_micros("last_us").alias("session_end"),
+        "hits", F.size("__sites").cast("bigint").alias("sites"), "total_time_spent",
+    )
 
 
 def hits_visitor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from eddy.functions.timecols import bucket_of, duration_us, micros
 from eddy.operators.count_windows import count_window_groups
 from eddy.operators.iterate import iterate_recursively
-from eddy.operators.materialize import checkpointed
-from eddy.operators.time_windows import with_gap_sessions, with_sliding_windows, with_tumbling_window
+from eddy.operators.scan import RunningAgg, busy_key_bucket, running_count, running_sum
+from eddy.operators.time_windows import gap_session_totals, sliding_totals, with_tumbling_window
 from eddy.operators.watermarks import closed_at, with_feed_watermark
 from eddy.sources.generate import number_sequence
 from eddy.sources.tables import read_table
@@ -72,20 +72,16 @@ def event_tumbling(readings: DataFrame, size_us: int, delay_us: int = 0, keys: l
     return event_tumbling_split(readings, size_us, delay_us, keys)[0]
 
 
-def event_sliding(readings: DataFrame, size_us: int, slide_us: int, delay_us: int = 0) -> DataFrame:
-    """Sum and count per sliding event-time window; a late reading leaves only its closed windows."""
-    w = with_sliding_windows(watermarked(readings, delay_us), F.col("event_us"), size_us, slide_us)
-    kept = w.where(~closed_at(micros("window_end"), F.col("watermark_us")))
-    return _window_totals(kept, [])
+def _reading_totals() -> list[RunningAgg]:
+    return [running_sum("total", F.col("reading")), running_count("reading_count")]
 
 
-def _session_flags(readings: DataFrame, gap_us: int, delay_us: int) -> DataFrame:
-    w = watermarked(readings, delay_us)
-    flagged = w.select(
-        "seq", "sensor_key", "event_us", "reading",
-        closed_at(F.col("event_us") + F.lit(gap_us), F.col("watermark_us")).alias("dropped"),
+def event_sliding(readings: DataFrame, size_us: int, slide_us: int, delay_us: int = 0) -> DataFrame:
+    """Sum and count per sliding event-time window; a late reading leaves only its closed windows."""
+    totals = sliding_totals(
+        watermarked(readings, delay_us), F.col("event_us"), size_us, slide_us, _reading_totals(), watermark_us=F.col("watermark_us")
     )
-    return checkpointed(flagged)
+    return totals.select("window_start", "window_end", "total", "reading_count")
 
 
 def event_sessions(
@@ -100,23 +96,19 @@ def event_sessions(
     A reading is dropped when a watermark exists and its event time plus the
     gap is at or before it. Sessions end ``gap_us`` after their last reading.
     """
-    keys = keys or []
-    flagged = _session_flags(readings, gap_us, delay_us)
-    kept = flagged.where(~F.col("dropped"))
-    labelled = with_gap_sessions(kept, F.col("event_us"), gap_us, keys=keys, bucket_us=bucket_us)
-    sessions = labelled.groupBy(*keys, "session_start_us").agg(
-        F.max("event_us").alias("__last"),
-        F.sum("reading").alias("total"),
-        F.count(F.lit(1)).alias("reading_count"),
+    seen = watermarked(readings, delay_us)
+    dropped = closed_at(F.col("event_us") + F.lit(gap_us), F.col("watermark_us"))
+    sessions = gap_session_totals(
+        seen.where(~dropped), F.col("event_us"), gap_us, _reading_totals(), keys=keys or [], bucket_us=bucket_us
     )
     out = sessions.select(
-        *keys,
-        F.timestamp_micros("session_start_us").alias("session_start"),
-        F.timestamp_micros(F.col("__last") + F.lit(gap_us)).alias("session_end"),
+        *(keys or []),
+        F.timestamp_micros("first_us").alias("session_start"),
+        F.timestamp_micros(F.col("last_us") + F.lit(gap_us)).alias("session_end"),
         "total",
         "reading_count",
     )
-    return out, flagged.where(F.col("dropped"))
+    return out, seen.where(dropped).select("seq", "sensor_key", "event_us", "reading")
 
 
 def late_rows(readings: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
@@ -200,7 +192,7 @@ def _count_groups(readings: DataFrame, n: int, with_values: bool = False) -> Dat
         n,
         keys=["sensor_key"],
         order=["arrival_time", "seq"],
-        bucket=bucket_of(micros("arrival_time"), FEED_BUCKET_US),
+        bucket=busy_key_bucket(r, ["sensor_key"], bucket_of(micros("arrival_time"), FEED_BUCKET_US)),
         seq="seq",
         with_values=with_values,
     )

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from eddy.functions.parsing import month_name, strict_day_month_year
 from eddy.functions.timecols import bucket_of, duration_us, micros
-from eddy.operators.scan import prefix_scan, running_count, running_max, running_min, running_sum
-from eddy.operators.time_windows import with_gap_sessions, with_sliding_windows, with_tumbling_window
+from eddy.operators.scan import RunningAgg, prefix_scan, running_count, running_max, running_min, running_sum
+from eddy.operators.time_windows import gap_session_totals, sliding_totals, with_tumbling_window
 from eddy.sources.tables import read_table
 
 # Arrival-time bucket of the two-level running scans: bounds the rows one task
@@ -221,14 +221,21 @@ def sales_arrival_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
     return arrival_tumbling(read_sales(spark, base_dir))
 
 
+def _window_totals() -> list[RunningAgg]:
+    return [
+        running_min("__first", F.struct(micros("arrival_time").alias("at"), "seq", "category", "product")),
+        running_sum("total_profit", F.col("profit").cast("bigint")),
+        running_count("sale_count"),
+    ]
+
+
 def arrival_sliding(
     sales: DataFrame, size_us: int = duration_us(2, "s"), slide_us: int = duration_us(1, "s")
 ) -> DataFrame:
     """Per month and sliding window of arrival time: profit sum, count, first sale."""
     s = sales.where(F.col("profit").isNotNull())
-    w = with_sliding_windows(s, micros("arrival_time"), size_us, slide_us)
-    grouped = w.groupBy("month", "window_start", "window_end").agg(*_window_summary())
-    return _window_result(grouped, "window_start", "window_end")
+    totals = sliding_totals(s, micros("arrival_time"), size_us, slide_us, _window_totals(), keys=["month"])
+    return _window_result(totals, "window_start", "window_end")
 
 
 def sales_arrival_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,22 +246,10 @@ def arrival_sessions(
     sales: DataFrame, gap_us: int = duration_us(1, "s"), bucket_us: int = SCAN_BUCKET_US
 ) -> DataFrame:
     """Per month, bursts of arrivals split by gaps over ``gap_us``: sum, count, first sale."""
-    s = sales.where(F.col("profit").isNotNull()).select("seq", "month", "category", "product", "profit", "arrival_time")
-    labelled = with_gap_sessions(
-        s, micros("arrival_time"), gap_us, keys=["month"], bucket_us=bucket_us
-    )
-    grouped = labelled.groupBy("month", "session_start_us").agg(
-        F.max(micros("arrival_time")).alias("__last"), *_window_summary()
-    )
-    return grouped.select(
-        "month",
-        F.timestamp_micros("session_start_us").alias("session_start"),
-        F.timestamp_micros(F.col("__last") + F.lit(gap_us)).alias("session_end"),
-        F.col("__first.category").alias("first_category"),
-        F.col("__first.product").alias("first_product"),
-        "total_profit",
-        "sale_count",
-    )
+    s = sales.where(F.col("profit").isNotNull())
+    sessions = gap_session_totals(s, micros("arrival_time"), gap_us, _window_totals(), keys=["month"], bucket_us=bucket_us)
+    ends = {"session_start": F.timestamp_micros("first_us"), "session_end": F.timestamp_micros(F.col("last_us") + F.lit(gap_us))}
+    return _window_result(sessions.withColumns(ends), "session_start", "session_end")
 
 
 def sales_arrival_session(spark: SparkSession, base_dir: str) -> DataFrame:
