@@ -54,8 +54,3 @@ def count_window_groups(
         aggs.append(F.transform(ordered, lambda e: e["v"]).alias("values"))
     out = grouped.groupBy(*keys, "group_index").agg(*aggs)
     return out.where(F.col("__n") == n).drop("__n")
-
-
-def every_nth(positioned: DataFrame, n: int, position: str = "position") -> DataFrame:
-    """Rows whose position is a multiple of ``n`` (a count trigger that never resets)."""
-    return positioned.where(F.col(position) % n == 0)

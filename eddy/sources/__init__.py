@@ -1,10 +1,10 @@
 """Readers and writers: declared-schema table scans, delimited text and line files."""
 
 from eddy.sources.generate import number_sequence
-from eddy.sources.tables import SCHEMAS, read_table, register_tables, table_path
+from eddy.sources.tables import SCHEMAS, read_table, table_path
 from eddy.sources.text import read_delimited, read_lines, tuple_lines, write_delimited, write_lines
 
 __all__ = [
-    "SCHEMAS", "number_sequence", "read_delimited", "read_lines", "read_table", "register_tables",
+    "SCHEMAS", "number_sequence", "read_delimited", "read_lines", "read_table",
     "table_path", "tuple_lines", "write_delimited", "write_lines",
 ]

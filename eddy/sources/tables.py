@@ -61,9 +61,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))
-
-
-def register_tables(spark: SparkSession, base_dir: str, names: list[str]) -> None:
-    """Register tables as temporary views under their own names."""
-    for name in names:
-        read_table(spark, base_dir, name).createOrReplaceTempView(name)

@@ -16,14 +16,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.parsing import strict_long
 from eddy.functions.timecols import utc_day
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming.feeds import file_listing_feed, parquet_feed, run_available, text_feed
-from eddy.streaming.sinks import batch_table_writer, latest_updates, read_batch, read_batches, write_batch
-from eddy.streaming.stateful import count_window_stream, headcount_stream, rolling_profit_stream
+from eddy.streaming.sinks import batch_table_writer, latest_updates, read_batch, read_batches, read_output, write_batch
 
 
 # Layout column of the merged hit table: the UTC day of the hit's event time.
@@ -34,63 +32,6 @@ def _file_sink(df: DataFrame, checkpoint: str):
     return df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
 
 
-# ---------------------------------------------------------------- per-record state
-
-
-def run_rolling_profit(
-    spark: SparkSession, landing: str, checkpoint: str, output: str, state_partitions: int | None = None,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Running profit sum, count and mean per month, one row per sale, appended to ``output``.
-
-    A month's rows of one micro-batch meet in one call, so ``max_files_per_trigger``
-    bounds that batch when one month dominates; it needs files that land in feed
-    order one after another.
-    """
-    feed = parquet_feed(spark, landing, SCHEMAS["sale_records"], max_files_per_trigger)
-    run_available(_file_sink(rolling_profit_stream(feed), checkpoint), output, spark, state_partitions)
-
-
-def run_count_windows(
-    spark: SparkSession, landing: str, checkpoint: str, output: str, n: int = 10,
-    state_partitions: int | None = None, max_files_per_trigger: int | None = None,
-) -> None:
-    """Sums of complete groups of ``n`` readings per sensor key, appended to ``output``.
-
-    For a long-running deployment use ``trigger(processingTime="1 second")``:
-    state is checkpointed every micro-batch and checkpoints are kept on cancel.
-    """
-    feed = parquet_feed(spark, landing, SCHEMAS["sensor_readings"], max_files_per_trigger)
-    run_available(_file_sink(count_window_stream(feed, n), checkpoint), output, spark, state_partitions)
-
-
-def start_count_windows(
-    spark: SparkSession, landing: str, checkpoint: str, output: str, n: int = 10, every: str = "1 second"
-) -> StreamingQuery:
-    """Start the count-window job as a long-running query that checkpoints every ``every``.
-
-    Stopping the returned query keeps its checkpoint; starting again with the
-    same folders resumes from the last committed micro-batch, with unfinished
-    groups still pending in state.
-    """
-    feed = parquet_feed(spark, landing, SCHEMAS["sensor_readings"])
-    return _file_sink(count_window_stream(feed, n), checkpoint).trigger(processingTime=every).start(output)
-
-
-def run_headcount(
-    spark: SparkSession, landing: str, excluded: DataFrame, checkpoint: str, output: str,
-    state_partitions: int | None = None, max_files_per_trigger: int | None = None,
-) -> None:
-    """Running department headcount of employee lines not on a fixed exclusion list.
-
-    The list is read whole once and joined to the stream as a broadcast anti join.
-    """
-    feed = parquet_feed(spark, landing, SCHEMAS["employee_records"], max_files_per_trigger)
-    ids = excluded.select("emp_id").where("emp_id IS NOT NULL").distinct()
-    kept = feed.join(ids, "emp_id", "left_anti")
-    run_available(_file_sink(headcount_stream(kept), checkpoint), output, spark, state_partitions)
-
-
 # ---------------------------------------------------------------- durable file output
 
 
@@ -171,7 +112,7 @@ def run_running_counts(
 
 def final_counts(spark: SparkSession, updates_table: str, key: str) -> DataFrame:
     """Each key's last emitted running count."""
-    return latest_updates(read_batches(spark, updates_table), [key], "n")
+    return latest_updates(read_output(spark, updates_table, f"{key} string, n bigint, batch_id bigint"), [key], "n")
 
 
 def run_daily_visitors_approx(
@@ -193,11 +134,9 @@ def run_daily_visitors_approx(
     run_available(feed.writeStream.foreachBatch(batch_table_writer(outputs)).option("checkpointLocation", checkpoint))
 
 
-def daily_visitors_approx(spark: SparkSession, sketches_table: str) -> DataFrame | None:
-    """Approximate distinct visitors per website and day over all micro-batches so far; None before the first."""
-    sketches = read_batches(spark, sketches_table)
-    if sketches is None:
-        return None
+def daily_visitors_approx(spark: SparkSession, sketches_table: str) -> DataFrame:
+    """Approximate distinct visitors per website and day over all micro-batches so far."""
+    sketches = read_output(spark, sketches_table, "website string, day date, sketch binary")
     return sketches.groupBy("website", "day").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_visitors"))
 
 
@@ -229,10 +168,9 @@ def run_dedupe_merge(spark: SparkSession, landing: str, checkpoint: str, target:
     run_available(feed.writeStream.foreachBatch(callback).option("checkpointLocation", checkpoint))
 
 
-def merged_hits(spark: SparkSession, target: str) -> DataFrame | None:
+def merged_hits(spark: SparkSession, target: str) -> DataFrame:
     """The merged hit table without its layout columns."""
-    rows = read_batches(spark, target)
-    return None if rows is None else rows.drop("batch_id", EVENT_DAY)
+    return read_output(spark, target, SCHEMAS["web_hits"])
 
 
 # Spark's names for errors that lie in the file itself, so that another attempt would fail as well.
@@ -429,7 +367,11 @@ def run_sales_windows(
 
 def sales_windows(spark: SparkSession, open_table: str, output: str) -> DataFrame:
     """At the end of the feed: the windows written so far and those still open."""
-    rows = read_batches(spark, output).drop("batch_id").unionByName(_latest_partition(spark, open_table))
+    first = "first struct<arrival_time:timestamp,seq:bigint,category:string,product:string>"
+    schema = f"month string, window_start timestamp, window_end timestamp, {first}, total_profit bigint, sale_count bigint"
+    rows, still_open = read_output(spark, output, schema), _latest_partition(spark, open_table)
+    if still_open is not None:
+        rows = rows.unionByName(still_open)
     return rows.select(
         "month", "window_start", "window_end", F.col("first.category").alias("first_category"),
         F.col("first.product").alias("first_product"), "total_profit", "sale_count",

@@ -16,8 +16,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.timecols import bucket_of, duration_us, micros, utc_day
+from eddy.operators.joins import exclude_listed
 from eddy.operators.scan import RunningAgg, prefix_scan, running_count, running_max, running_min, running_sum, running_totals
 from eddy.operators.time_windows import gap_session_totals
 from eddy.operators.watermarks import closed_at, with_feed_watermark
@@ -31,8 +33,10 @@ from eddy.streaming.sinks import BATCH_COLUMN, carried, carry, read_batch, read_
 SLICE_US = duration_us(1, "min")
 
 
-def _run(feed: DataFrame, checkpoint: str, callback: Callable[[DataFrame, int], None]) -> None:
-    run_available(feed.writeStream.foreachBatch(callback).option("checkpointLocation", checkpoint))
+def _run(feed: DataFrame, checkpoint: str, callback: Callable[[DataFrame, int], None], every: str | None = None) -> StreamingQuery:
+    """Works through what has landed and stops or, with ``every``, looks for more that often until the query is stopped."""
+    writer = feed.writeStream.foreachBatch(callback).option("checkpointLocation", checkpoint)
+    return run_available(writer) if every is None else writer.trigger(processingTime=every).start()
 
 
 def _slice(time: str) -> Column:
@@ -59,7 +63,8 @@ def _monitored() -> list[RunningAgg]:
 
 
 def run_sales_monitor(
-    spark: SparkSession, landing: str, checkpoint: str, state: str, output: str, reports: str, every: int = 5
+    spark: SparkSession, landing: str, checkpoint: str, state: str, output: str, reports: str, every: int = 5,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Per sale its month's count, profit, lowest and highest sale so far, to ``output``.
 
@@ -80,7 +85,14 @@ def run_sales_monitor(
         write_batch(read_batch(spark, output, batch_id).where("reported"), reports, batch_id)
         carry(running_totals(sales, _monitored(), ["month"], before), state, batch_id)
 
-    _run(parquet_feed(spark, landing, SCHEMAS["sale_records"]), checkpoint, callback)
+    _run(parquet_feed(spark, landing, SCHEMAS["sale_records"], max_files_per_trigger), checkpoint, callback)
+
+
+def rolling_profit(spark: SparkSession, output: str) -> DataFrame:
+    """The month's profit sum, count and mean so far per sale, from the output of ``run_sales_monitor``."""
+    rows = read_output(spark, output, SALES_MONITOR_SCHEMA)
+    mean = F.col("running_profit").cast("double") / F.col("running_count")
+    return rows.select("seq", "month", F.col("running_profit").alias("running_sum"), "running_count", mean.alias("running_mean"))
 
 
 # ---------------------------------------------------------------- distinct hits so far
@@ -151,11 +163,13 @@ def run_reading_groups(
     output: str,
     n: int = 10,
     combine: Callable[[Column, Column], Column] = lambda total, reading: total + reading,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Lists each sensor's readings in groups of ``n`` and folds them with ``combine``, to ``output``.
 
     ``combine`` takes what has been folded so far and the next reading, from the first
     reading on. A group is written once it is complete; until then its readings wait.
+    With ``every`` (such as ``1 second``) the job keeps running until the returned query is stopped.
     """
     position = [running_count("position")]
 
@@ -178,7 +192,27 @@ def run_reading_groups(
         write_batch(complete.select("sensor_key", "group_index", listed.alias("values_text"), folded.alias("reduced")), output, batch_id)
         carry(running_totals(readings, position, ["sensor_key"], before), f"{state}/positions", batch_id)
 
-    _run(parquet_feed(spark, landing, SCHEMAS["sensor_readings"]), checkpoint, callback)
+    return _run(parquet_feed(spark, landing, SCHEMAS["sensor_readings"]), checkpoint, callback, every)
+
+
+# ---------------------------------------------------------------- headcount under a fixed list
+
+STAFF_HEADCOUNT_SCHEMA = "line_no bigint, dept string, headcount bigint"
+# Lines of one department that a task puts in order at once.
+SLICE_LINES = 200_000
+
+
+def run_headcount(spark: SparkSession, landing: str, excluded: DataFrame, checkpoint: str, state: str, output: str) -> None:
+    """Running count per department of employee lines whose ``emp_id`` isn't on a fixed exclusion list."""
+    running = [running_count("headcount")]
+
+    def callback(batch: DataFrame, batch_id: int) -> None:
+        kept, before = exclude_listed(batch, excluded, "emp_id"), carried(spark, state, batch_id - 1)
+        rows = prefix_scan(kept, running, keys=["dept"], order=["line_no"], bucket=F.expr(f"line_no div {SLICE_LINES}"), before=before)
+        write_batch(rows.select("line_no", "dept", "headcount"), output, batch_id)
+        carry(running_totals(kept, running, ["dept"], before), state, batch_id)
+
+    _run(parquet_feed(spark, landing, SCHEMAS["employee_records"]), checkpoint, callback)
 
 
 # ---------------------------------------------------------------- headcount under a changing list

@@ -1,147 +1,34 @@
-"""Per-record stateful streams: running aggregates and count windows that resume.
+"""A caller's function over the records of each key, with state that outlives restarts.
 
-On a stream, analytic windows are not available and update mode emits only one
-row per key and micro-batch, so a result per input record needs explicit keyed
-state. Each function here groups a micro-batch by key, sorts the key's rows in
-feed order, continues from the state left by the previous micro-batch and
-stores the new state; Spark keeps that state in the checkpoint, so a stopped
-job resumes without loss or repeats. State per key is a few numbers, or fewer
-than ``n`` pending values for count windows.
-
-Feed order across micro-batches is arrival order, so files must land in feed
-order; within a micro-batch rows are sorted by the order columns.
+Sums, counts, extremes, groups and windows have jobs of their own (``live``), which need no
+Python on the executors. This is for logic that they can't state.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# The per-key functions below run in Python workers. Ship them by value so the
-# workers need only pandas and numpy, not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ROLLING_OUTPUT = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("month", T.StringType()),
-        T.StructField("running_sum", T.LongType()),
-        T.StructField("running_count", T.LongType()),
-        T.StructField("running_mean", T.DoubleType()),
-    ]
-)
-ROLLING_STATE = T.StructType([T.StructField("total", T.LongType()), T.StructField("count", T.LongType())])
-
-
-def _rolling_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_time", "seq"], kind="stable")
-    total, count = state.get if state.exists else (0, 0)
-    sums = total + pdf["profit"].astype("int64").cumsum().to_numpy()
-    counts = count + np.arange(1, len(pdf) + 1, dtype="int64")
-    state.update((int(sums[-1]), int(counts[-1])))
-    yield pd.DataFrame(
-        {
-            "seq": pdf["seq"].astype("int64").to_numpy(),
-            "month": key[0],
-            "running_sum": sums,
-            "running_count": counts,
-            "running_mean": sums / counts,
-        }
-    )
-
-
-def rolling_profit_stream(sales: DataFrame) -> DataFrame:
-    """Per sale in feed order: the month's running profit sum, count and mean."""
-    s = sales.where("profit IS NOT NULL").select("seq", "month", "profit", "arrival_time")
-    return s.groupBy("month").applyInPandasWithState(
-        _rolling_step, ROLLING_OUTPUT, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-COUNT_WINDOW_OUTPUT = T.StructType(
-    [
-        T.StructField("sensor_key", T.LongType()),
-        T.StructField("group_index", T.LongType()),
-        T.StructField("first_seq", T.LongType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("total", T.LongType()),
-    ]
-)
-COUNT_WINDOW_STATE = T.StructType(
-    [
-        T.StructField("next_index", T.LongType()),
-        T.StructField("pending_seq", T.ArrayType(T.LongType())),
-        T.StructField("pending_value", T.ArrayType(T.LongType())),
-    ]
-)
+Step = Callable[[tuple, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple]]
 
 
-def _count_window_step(n: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_time", "seq"], kind="stable")
-        if state.exists:
-            next_index, pend_seq, pend_val = state.get
-        else:
-            next_index, pend_seq, pend_val = 0, [], []
-        seqs = np.concatenate([np.asarray(pend_seq or [], dtype="int64"), pdf["seq"].to_numpy(dtype="int64")])
-        vals = np.concatenate([np.asarray(pend_val or [], dtype="int64"), pdf["reading"].to_numpy(dtype="int64")])
-        full = len(seqs) // n
-        rest = full * n
-        state.update((int(next_index + full), seqs[rest:].tolist(), vals[rest:].tolist()))
-        if full:
-            yield pd.DataFrame(
-                {
-                    "sensor_key": key[0],
-                    "group_index": np.arange(next_index, next_index + full, dtype="int64"),
-                    "first_seq": seqs[:rest:n],
-                    "last_seq": seqs[n - 1 : rest : n],
-                    "total": vals[:rest].reshape(full, n).sum(axis=1),
-                }
-            )
+def map_with_state(feed: DataFrame, keys: Sequence[str], step: Step, output: T.StructType | str, state: T.StructType | str) -> DataFrame:
+    """The rows that ``step`` makes of a stream's records, given what it kept of earlier records of their key.
 
-    return step
-
-
-def count_window_stream(readings: DataFrame, n: int = 10) -> DataFrame:
-    """Per sensor key, the sum of each complete group of ``n`` readings in feed order.
-
-    Readings of an unfinished group wait in state, across restarts, until the
-    group completes; they are never emitted alone.
+    ``step(key, records, kept)`` returns rows of ``output``, any number of them, and what to
+    keep, a tuple of ``state``; ``kept`` is None at first. It gets the records of a key in
+    parts of limited size, so a key that holds most of a delivery needs no more memory.
+    Records of one micro-batch come in no set order.
     """
-    r = readings.where("reading IS NOT NULL").select("seq", "sensor_key", "reading", "arrival_time")
-    return r.groupBy("sensor_key").applyInPandasWithState(
-        _count_window_step(n), COUNT_WINDOW_OUTPUT, COUNT_WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-HEADCOUNT_OUTPUT = T.StructType(
-    [
-        T.StructField("line_no", T.LongType()),
-        T.StructField("dept", T.StringType()),
-        T.StructField("headcount", T.LongType()),
-    ]
-)
-HEADCOUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
-
-
-def _headcount_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("line_no", kind="stable")
-    (count,) = state.get if state.exists else (0,)
-    counts = count + np.arange(1, len(pdf) + 1, dtype="int64")
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"line_no": pdf["line_no"].to_numpy(dtype="int64"), "dept": key[0], "headcount": counts})
-
 
-def headcount_stream(kept_lines: DataFrame) -> DataFrame:
-    """Per kept employee line in file order: the department's running count of lines."""
-    return kept_lines.select("line_no", "dept").groupBy("dept").applyInPandasWithState(
-        _headcount_step, HEADCOUNT_OUTPUT, HEADCOUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    def run(key: tuple, parts: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            rows, now = step(key, part, kept.get if kept.exists else None)
+            kept.update(now)
+            yield rows
 
+    return feed.groupBy(*keys).applyInPandasWithState(run, output, state, "append", GroupStateTimeout.NoTimeout)

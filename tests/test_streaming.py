@@ -8,19 +8,22 @@ import glob
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from eddy.sources.tables import SCHEMAS
-from eddy.streaming import jobs
-from eddy.streaming.sinks import read_batches
+from eddy.streaming import jobs, live
+from eddy.streaming.feeds import parquet_feed, run_available
+from eddy.streaming.sinks import read_batches, read_output
+from eddy.streaming.stateful import map_with_state
 
 T0 = dt.datetime(2026, 5, 1)
 
 
 def _folders():
     base = tempfile.mkdtemp(prefix="eddy-stream-")
-    return {k: os.path.join(base, k) for k in ("landing", "ckpt", "out", "quarantine", "state")}
+    return {k: os.path.join(base, k) for k in ("landing", "ckpt", "out", "quarantine", "state", "reports")}
 
 
 def _land(spark, rows, schema_name, landing):
@@ -31,31 +34,51 @@ def _readings(seqs, key=1):
     return [(s, key, 1000 * s, s, T0 + dt.timedelta(milliseconds=s)) for s in seqs]
 
 
+def _groups(spark, f):
+    rows = read_output(spark, f["out"], live.READING_GROUPS_SCHEMA)
+    return sorted((r.group_index, r.reduced) for r in rows.collect())
+
+
 def test_count_windows_resume_mid_group(spark):
     f = _folders()
+    run = lambda: live.run_reading_groups(spark, f["landing"], f["ckpt"], f["state"], f["out"], 10)
     _land(spark, _readings(range(1, 8)), "sensor_readings", f["landing"])
-    jobs.run_count_windows(spark, f["landing"], f["ckpt"], f["out"], 10)
-    assert spark.read.parquet(f["out"]).count() == 0
+    run()
+    assert _groups(spark, f) == []
     _land(spark, _readings(range(8, 24)), "sensor_readings", f["landing"])
-    jobs.run_count_windows(spark, f["landing"], f["ckpt"], f["out"], 10)
-    got = sorted((r.group_index, r.total, r.first_seq, r.last_seq) for r in spark.read.parquet(f["out"]).collect())
-    assert got == [(0, 55, 1, 10), (1, 155, 11, 20)]
-    jobs.run_count_windows(spark, f["landing"], f["ckpt"], f["out"], 10)
-    assert spark.read.parquet(f["out"]).count() == 2
+    run()
+    assert _groups(spark, f) == [(0, 55), (1, 155)]
+    run()
+    assert _groups(spark, f) == [(0, 55), (1, 155)]
 
 
-def test_rolling_stream_matches_single_pass(spark):
+def test_rolling_profit_with_one_file_per_batch(spark):
     f = _folders()
     rows = [(s, "01-01-2026", m, "C", "p", p, T0 + dt.timedelta(seconds=s))
             for s, m, p in [(1, "Jan", 30), (2, "Jan", 10), (3, "Feb", 7), (4, "Jan", None), (5, "Jan", 45)]]
-    _land(spark, rows[:2], "sale_records", f["landing"])
-    jobs.run_rolling_profit(spark, f["landing"], f["ckpt"], f["out"])
-    _land(spark, rows[2:], "sale_records", f["landing"])
-    jobs.run_rolling_profit(spark, f["landing"], f["ckpt"], f["out"])
-    got = sorted((r.seq, r.running_sum, r.running_count, r.running_mean) for r in spark.read.parquet(f["out"]).collect())
+    for i in range(0, 5, 2):
+        _land(spark, rows[i:i + 2], "sale_records", f["landing"])
+    live.run_sales_monitor(spark, f["landing"], f["ckpt"], f["state"], f["out"], f["reports"], max_files_per_trigger=1)
+    got = sorted((r.seq, r.running_sum, r.running_count, r.running_mean) for r in live.rolling_profit(spark, f["out"]).collect())
     assert got == [(1, 30, 1, 30.0), (2, 40, 2, 20.0), (3, 7, 1, 7.0), (5, 85, 3, 85 / 3)]
 
 
+def test_state_of_a_callers_function(spark):
+    """Reports a sensor's reading when it is higher than all in earlier deliveries."""
+    f = _folders()
+
+    def records(key, rows, kept):
+        top = kept[0] if kept else -1
+        higher = rows[rows["reading"] > top]
+        return pd.DataFrame({"sensor_key": key[0], "reading": higher["reading"]}), (max(top, int(rows["reading"].max())),)
+
+    for seqs in ([3, 1], [2, 5], [4]):
+        _land(spark, _readings(seqs), "sensor_readings", f["landing"])
+        found = map_with_state(parquet_feed(spark, f["landing"], SCHEMAS["sensor_readings"]), ["sensor_key"], records, "sensor_key long, reading long", "top long")
+        run_available(found.writeStream.format("parquet").option("checkpointLocation", f["ckpt"]), f["out"], spark, 2)
+    assert sorted(r.reading for r in spark.read.parquet(f["out"]).collect()) == [1, 3, 5]
+
+
 def _hit(hit_id, seconds, event_ms=None, website="w", country="US"):
     arrival = T0 + dt.timedelta(seconds=seconds)
     event = T0 + dt.timedelta(milliseconds=event_ms) if event_ms is not None else arrival
@@ -162,23 +185,9 @@ def test_running_counts_keep_last_update(spark):
 
 def test_long_running_count_windows_stop_and_resume(spark):
     f = _folders()
-    _land(spark, _readings(range(1, 16)), "sensor_readings", f["landing"])
-    query = jobs.start_count_windows(spark, f["landing"], f["ckpt"], f["out"], 10)
-    query.processAllAvailable()
-    query.stop()
-    _land(spark, _readings(range(16, 31)), "sensor_readings", f["landing"])
-    query = jobs.start_count_windows(spark, f["landing"], f["ckpt"], f["out"], 10)
-    query.processAllAvailable()
-    query.stop()
-    got = sorted((r.group_index, r.total) for r in spark.read.parquet(f["out"]).collect())
-    assert got == [(0, 55), (1, 155), (2, 255)]
-
-
-def test_rolling_stream_with_one_file_per_batch(spark):
-    f = _folders()
-    rows = [(s, "01-01-2026", "Jan", "C", "p", s, T0 + dt.timedelta(seconds=s)) for s in range(1, 7)]
-    for i in range(0, 6, 2):
-        _land(spark, rows[i:i + 2], "sale_records", f["landing"])
-    jobs.run_rolling_profit(spark, f["landing"], f["ckpt"], f["out"], max_files_per_trigger=1)
-    got = sorted((r.seq, r.running_sum) for r in spark.read.parquet(f["out"]).collect())
-    assert got == [(1, 1), (2, 3), (3, 6), (4, 10), (5, 15), (6, 21)]
+    for seqs in (range(1, 16), range(16, 31)):
+        _land(spark, _readings(seqs), "sensor_readings", f["landing"])
+        query = live.run_reading_groups(spark, f["landing"], f["ckpt"], f["state"], f["out"], 10, every="1 second")
+        query.processAllAvailable()
+        query.stop()
+    assert _groups(spark, f) == [(0, 55), (1, 155), (2, 255)]
