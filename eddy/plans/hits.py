@@ -12,6 +12,7 @@ spaces count, and a null country is never the home country.
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -179,7 +180,7 @@ def run_abroad_report(spark: SparkSession, base_dir: str, out_dir: str, mode: st
 
     The raw line is parsed once and the abroad rows are persisted for the five outputs.
     """
-    abroad = abroad_hits(read_hits(spark, base_dir)).persist()
+    abroad = abroad_hits(read_hits(spark, base_dir)).select("hit_id", "website", "time_spent", "arrival_time").persist()
     try:
         counts = site_window_counts(abroad, ABROAD_WINDOW_US)
         counts.write.mode(mode).parquet(f"{out_dir}/counts")
@@ -347,6 +348,51 @@ def hits_site_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_moves(read_hits(spark, base_dir))
 
 
+def country_report(hits: DataFrame) -> DataFrame:
+    """Hits and distinct visitors per day, country and website, per day and country, per day, and in all.
+
+    Copies count once. Countries are compared without outer spaces and in upper case; a
+    missing one is ``unknown``. ``level`` names what a row sums up; the columns it sums over are null.
+    """
+    h = redeliveries_removed(hits, "event_time", "country", "website", "visitor_id")
+    country = F.translate(F.trim("country"), ascii_lowercase, ascii_uppercase)
+    h = h.select(
+        utc_day("event_time").alias("event_day"), F.coalesce(F.nullif(country, F.lit("")), F.lit("unknown")).alias("country"), "website", "visitor_id"
+    )
+    # One row per visitor first, so that a busy country costs a task no more than its visitors.
+    h = h.groupBy("event_day", "country", "website", "visitor_id").agg(F.count("*").alias("n"))
+    sums = h.rollup("event_day", "country", "website").agg(
+        F.grouping_id().alias("summed"), F.sum("n").alias("hits"), F.count_distinct("visitor_id").alias("visitors")
+    )
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in REPORT_LEVELS.items() for x in pair]), F.col("summed").cast("int"))
+    return sums.where("hits is not null").select(level.alias("level"), "event_day", "country", "website", "hits", "visitors")
+
+
+# What a row of the report stands for, by the columns summed over as binary digits.
+REPORT_LEVELS = {0: "website", 1: "country", 3: "day", 7: "total"}
+
+
+def hits_country_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return country_report(read_hits(spark, base_dir))
+
+
+def visitor_retention(hits: DataFrame) -> DataFrame:
+    """How many of the visitors who first came on ``cohort_day`` have a hit ``day_offset`` days later."""
+    days = hits.where("visitor_id is not null").select("visitor_id", utc_day("event_time").alias("day")).distinct()
+    first = days.groupBy("visitor_id").agg(F.min("day").alias("cohort_day"))
+    active = days.join(first, "visitor_id").groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_offset")).agg(
+        F.count("*").alias("active_visitors")
+    )
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("active_visitors"))).over(Window.partitionBy("cohort_day"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_day", "day_offset", "cohort_size", "active_visitors", (F.col("active_visitors") / F.col("cohort_size")).alias("retention")
+    )
+
+
+def hits_visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return visitor_retention(read_hits(spark, base_dir))
+
+
 def longer_than_mean(hits: Column) -> Column:
     """Of a window's hits, those that took more time than their mean, with that mean."""
     spent = F.filter(F.transform(hits, lambda h: h["time_spent"]), lambda t: t.isNotNull())
@@ -609,7 +655,7 @@ def run_domestic_report(spark: SparkSession, base_dir: str, out_dir: str, mode:
 
     all_hits = read_hits(spark, base_dir)
     write_lines(enriched_as_lines(country_enrich(all_hits, read_lookup(spark, base_dir))), f"{out_dir}/enriched", mode)
-    domestic = domestic_hits(all_hits).persist()
+    domestic = domestic_hits(all_hits).select("hit_id", "website", "arrival_time").persist()
     try:
         counts = site_window_counts(domestic, DOMESTIC_WINDOW_US)
         counts.write.mode(mode).parquet(f"{out_dir}/counts")
@@ -618,3 +664,21 @@ def run_domestic_report(spark: SparkSession, base_dir: str, out_dir: str, mode:
         site_window_distinct_records(domestic, DOMESTIC_WINDOW_US).write.mode(mode).parquet(f"{out_dir}/distinct")
     finally:
         domestic.unpersist()
+
+
+HITS_COUNTRY_REPORT_DUCKDB = """
+WITH h AS (SELECT DISTINCT hit_id, CAST(make_timestamp(epoch_us(event_time)) AS DATE) AS event_day, website, visitor_id,
+                  coalesce(nullif(translate(trim(country, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), ''), 'unknown') AS country
+           FROM web_hits)
+SELECT CASE grouping_id(event_day, country, website) WHEN 0 THEN 'website' WHEN 1 THEN 'country' WHEN 3 THEN 'day' ELSE 'total' END AS level,
+       event_day, country, website, count(*) AS hits, count(DISTINCT visitor_id) AS visitors
+FROM h GROUP BY ROLLUP (event_day, country, website) HAVING count(*) > 0
+"""
+
+HITS_VISITOR_RETENTION_DUCKDB = """
+WITH d AS (SELECT DISTINCT visitor_id, CAST(make_timestamp(epoch_us(event_time)) AS DATE) AS day FROM web_hits WHERE visitor_id IS NOT NULL),
+     c AS (SELECT visitor_id, min(day) AS cohort_day FROM d GROUP BY visitor_id),
+     s AS (SELECT cohort_day, count(*) AS cohort_size FROM c GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_offset, cohort_size, count(*) AS active_visitors, count(*) / cohort_size AS retention
+FROM d JOIN c USING (visitor_id) JOIN s USING (cohort_day) GROUP BY cohort_day, day, cohort_size
+"""

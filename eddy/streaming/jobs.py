@@ -21,11 +21,11 @@ from eddy.functions.parsing import strict_long
 from eddy.functions.timecols import utc_day
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming.feeds import file_listing_feed, parquet_feed, run_available, text_feed
-from eddy.streaming.sinks import batch_table_writer, latest_updates, read_batch, read_batches, read_output, write_batch
+from eddy.streaming.sinks import (
+    batch_table_writer, latest_updates, read_batch, read_batches, read_days, read_output, write_batch, write_days,
+)
 
 
-# Layout column of the merged hit table: the UTC day of the hit's event time.
-EVENT_DAY = "event_day"
 
 
 def _file_sink(df: DataFrame, checkpoint: str):
@@ -146,23 +146,18 @@ def daily_visitors_approx(spark: SparkSession, sketches_table: str) -> DataFrame
 def run_dedupe_merge(spark: SparkSession, landing: str, checkpoint: str, target: str, key: str = "hit_id") -> None:
     """Merge each increment of hits into ``target``: insert new ids, keep existing rows.
 
-    Copies of a hit share its event time, so the target is laid out by UTC
-    event day inside each batch partition, and an increment compares only with
-    the days it touches instead of the whole table. A replayed increment
-    compares only with earlier batches and overwrites its own partition, so
-    rerunning it changes nothing.
+    Copies of a hit share its event time, so the target is laid out by UTC event day,
+    then by batch, and an increment lists and reads only the days that it touches. A
+    replayed increment compares only with earlier batches and overwrites its own
+    files, so rerunning it changes nothing.
     """
 
     def callback(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates([key]).withColumn(EVENT_DAY, utc_day("event_time"))
-        existing = read_batches(spark, target, before=batch_id)
-        if existing is not None:
-            days = [r[0] for r in fresh.select(EVENT_DAY).distinct().collect()]
-            touched = F.col(EVENT_DAY).isin([d for d in days if d is not None])
-            if None in days:
-                touched = touched | F.col(EVENT_DAY).isNull()
-            fresh = fresh.join(existing.where(touched).select(key), key, "left_anti")
-        fresh.write.mode("overwrite").partitionBy(EVENT_DAY).parquet(f"{target}/batch_id={batch_id}")
+        fresh = batch.dropDuplicates([key])
+        days = [r[0] for r in fresh.select(utc_day("event_time")).distinct().collect()]
+        if days:
+            existing = read_days(spark, target, days, SCHEMAS["web_hits"], batch_id)
+            write_days(fresh.join(existing.select(key), key, "left_anti"), target, batch_id, utc_day("event_time"))
 
     feed = parquet_feed(spark, landing, SCHEMAS["web_hits"])
     run_available(feed.writeStream.foreachBatch(callback).option("checkpointLocation", checkpoint))

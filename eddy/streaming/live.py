@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +27,7 @@ from eddy.plans.hits import is_abroad, longer_than_mean, site_windows_processed
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming.feeds import LINE_ORDER, ordered_text_feed, parquet_feed, run_available, with_line_order
 from eddy.streaming.jobs import parse_reading_lines
-from eddy.streaming.sinks import BATCH_COLUMN, carried, carry, read_batch, read_output, write_batch
+from eddy.streaming.sinks import BATCH_COLUMN, carried, carry, read_batch, read_days, read_output, write_batch, write_days
 
 # Time that one task puts in order at once.
 SLICE_US = duration_us(1, "min")
@@ -98,7 +98,6 @@ def rolling_profit(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- distinct hits so far
 
 DISTINCT_HITS_SCHEMA = "website string, hit_id bigint, arrival_time timestamp, distinct_so_far bigint"
-_ARRIVAL_DAY = "arrival_day"
 
 
 def run_distinct_hits(spark: SparkSession, landing: str, checkpoint: str, state: str, output: str, counted: Column | None = None) -> None:
@@ -109,31 +108,27 @@ def run_distinct_hits(spark: SparkSession, landing: str, checkpoint: str, state:
     its days only those that a micro-batch touches are read, and of these only files of the
     same time. ``counted`` chooses other hits than those from abroad.
     """
-    chosen = is_abroad() if counted is None else counted
+    chosen = (is_abroad() if counted is None else counted) & F.col("arrival_time").isNotNull()
     hit = ["website", "hit_id", "arrival_time"]
     running = [running_count("distinct_so_far")]
 
     def callback(batch: DataFrame, batch_id: int) -> None:
         hits = batch.where(chosen).groupBy(*hit).agg(F.count("*").alias("copies"))
         days = hits.groupBy(utc_day("arrival_time").alias("day")).agg(F.min("arrival_time").alias("lo"), F.max("arrival_time").alias("hi")).collect()
-        seen = _output_days(spark, output, [r.day for r in days], batch_id)
-        if seen is not None:
-            seen = seen.where(F.col("arrival_time").between(min(r.lo for r in days), max(r.hi for r in days)))
-            hits = hits.join(seen.groupBy(*hit).agg(F.min("distinct_so_far").alias("known")), hit, "left")
-        else:
-            hits = hits.withColumn("known", F.lit(None).cast("bigint"))
+        if not days:
+            carry(carried(spark, state, batch_id - 1) or spark.createDataFrame([], "website string, distinct_so_far bigint"), state, batch_id)
+            return
+        output_days = lambda before: read_days(spark, output, [r.day for r in days], DISTINCT_HITS_SCHEMA, before)
+        seen = output_days(batch_id).where(F.col("arrival_time").between(min(r.lo for r in days), max(r.hi for r in days)))
+        hits = hits.join(seen.groupBy(*hit).agg(F.min("distinct_so_far").alias("known")), hit, "left")
         before = carried(spark, state, batch_id - 1)
         new = prefix_scan(
             hits.where("known is null"), running, keys=["website"], order=["arrival_time", "hit_id"], bucket=_slice("arrival_time"), before=before
         )
         rows = new.drop("known").unionByName(hits.where("known is not null").withColumnRenamed("known", "distinct_so_far"))
         rows = rows.select(*hit, "distinct_so_far", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy")
-        placed = rows.withColumns({_ARRIVAL_DAY: utc_day("arrival_time"), BATCH_COLUMN: F.lit(batch_id)})
-        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_ARRIVAL_DAY, BATCH_COLUMN).parquet(output)
-        written = _output_days(spark, output, [r.day for r in days], batch_id + 1)
-        if written is None:
-            written = spark.createDataFrame([], DISTINCT_HITS_SCHEMA).withColumn(BATCH_COLUMN, F.lit(batch_id))
-        counts = written.where(F.col(BATCH_COLUMN) == batch_id).select("website", "distinct_so_far")
+        write_days(rows, output, batch_id, utc_day("arrival_time"))
+        counts = output_days(batch_id + 1).where(F.col(BATCH_COLUMN) == batch_id).select("website", "distinct_so_far")
         if before is not None:
             counts = counts.unionByName(before)
         carry(counts.groupBy("website").agg(F.max("distinct_so_far").alias("distinct_so_far")), state, batch_id)
@@ -141,15 +136,6 @@ def run_distinct_hits(spark: SparkSession, landing: str, checkpoint: str, state:
     _run(parquet_feed(spark, landing, SCHEMAS["web_hits"]), checkpoint, callback)
 
 
-def _output_days(spark: SparkSession, output: str, days: list, before: int) -> DataFrame | None:
-    """Rows that batches before ``before`` wrote for some days, found without listing the others."""
-    rows = read_output(spark, f"{output}/{_ARRIVAL_DAY}={{{','.join(map(str, days))}}}/*", DISTINCT_HITS_SCHEMA) if days else None
-    if rows is None:
-        return None
-    number = F.regexp_extract(F.input_file_name(), rf"{BATCH_COLUMN}=(\d+)/", 1).try_cast("bigint")
-    return rows.withColumn(BATCH_COLUMN, number).where(F.col(BATCH_COLUMN) < before)
-
-
 # ---------------------------------------------------------------- groups of readings
 
 READING_GROUPS_SCHEMA = "sensor_key bigint, group_index bigint, values_text string, reduced bigint"
@@ -195,6 +181,51 @@ def run_reading_groups(
     return _run(parquet_feed(spark, landing, SCHEMAS["sensor_readings"]), checkpoint, callback, every)
 
 
+# ---------------------------------------------------------------- readings far from the usual
+
+OUTLIERS_SCHEMA = "seq bigint, sensor_key bigint, arrival_time timestamp, reading bigint, usual bigint, spread decimal(20,0)"
+# Readings of one sensor that a task looks at in a row.
+POSITIONS_AT_ONCE = 100_000
+
+
+def run_reading_outliers(
+    spark: SparkSession, landing: str, checkpoint: str, state: str, output: str, recent: int = 15, times: int = 10
+) -> None:
+    """Readings that lie over ``times`` spreads from what is usual for their sensor, to ``output``.
+
+    Usual is the median of the sensor's ``recent`` readings just before (an odd number),
+    spread the median of their distances from it. A sensor's first readings are not judged.
+    A busy sensor's readings are judged in stretches; each begins with the last ones of the
+    stretch before.
+    """
+    running = [running_count("position")]
+
+    def callback(batch: DataFrame, batch_id: int) -> None:
+        readings, before = batch.where("reading is not null"), carried(spark, f"{state}/positions", batch_id - 1)
+        placed = prefix_scan(readings, running, keys=["sensor_key"], order=["arrival_time", "seq"], bucket=_slice("arrival_time"), before=before)
+        placed, earlier = placed.drop("ts_ms"), carried(spark, f"{state}/recent", batch_id - 1)
+        new = placed.withColumn("new", F.lit(True))
+        if earlier is not None:
+            new = new.unionByName(earlier.withColumn("new", F.lit(False)))
+        stretches = F.expr(f"array_distinct(array(position div {POSITIONS_AT_ONCE}, (position + {recent}) div {POSITIONS_AT_ONCE}))")
+        spread_out = new.withColumn("stretch", F.explode(stretches))
+        last = Window.partitionBy("sensor_key", "stretch").orderBy("position").rowsBetween(-recent, -1)
+        judged = spread_out.withColumn("last", F.sort_array(F.collect_list("reading").over(last)))
+        judged = judged.where(f"new and stretch = position div {POSITIONS_AT_ONCE} and size(last) = {recent}")
+        distance = lambda v: F.abs(v.cast("decimal(20,0)") - F.col("usual"))
+        judged = judged.withColumn("usual", F.col("last")[recent // 2])
+        judged = judged.withColumn("spread", F.sort_array(F.transform("last", distance))[recent // 2].cast("decimal(20,0)"))
+        outliers = judged.where(distance(F.col("reading")) > F.col("spread") * times)
+        write_batch(outliers.select("seq", "sensor_key", "arrival_time", "reading", "usual", "spread"), output, batch_id)
+
+        carry(running_totals(readings, running, ["sensor_key"], before), f"{state}/positions", batch_id)
+        newest = carried(spark, f"{state}/positions", batch_id).withColumnRenamed("position", "newest")
+        kept = new.drop("new").join(newest, "sensor_key").where(F.col("position") > F.col("newest") - recent)
+        carry(kept.drop("newest"), f"{state}/recent", batch_id)
+
+    _run(parquet_feed(spark, landing, SCHEMAS["sensor_readings"]), checkpoint, callback)
+
+
 # ---------------------------------------------------------------- headcount under a fixed list
 
 STAFF_HEADCOUNT_SCHEMA = "line_no bigint, dept string, headcount bigint"

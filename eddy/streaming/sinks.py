@@ -9,14 +9,16 @@ it writes holds each record exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+DAY_COLUMN = "day"
 # What Spark reports for a folder that is missing or holds no file yet.
 _NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 _CARRIED = "__eddy_carried"
@@ -62,6 +64,20 @@ def read_output(spark: SparkSession, table: str, schema: str | T.StructType) ->
     return rows.select(*columns.columns)
 
 
+def write_days(df: DataFrame, table: str, batch_id: int, day: Column) -> None:
+    """Replace what batch ``batch_id`` wrote to a table that is laid out by ``day``, then by batch."""
+    placed = df.withColumns({DAY_COLUMN: day, BATCH_COLUMN: F.lit(batch_id)})
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN, BATCH_COLUMN).parquet(table)
+
+
+def read_days(spark: SparkSession, table: str, days: Iterable[date | None], schema: str | T.StructType, before: int) -> DataFrame:
+    """Rows of some days, with their ``batch_id``, from batches before ``before``; other days aren't even listed."""
+    names = ",".join("__HIVE_DEFAULT_PARTITION__" if day is None else str(day) for day in days)
+    rows = read_output(spark, f"{table}/{DAY_COLUMN}={{{names}}}/*", schema)
+    number = F.regexp_extract(F.input_file_name(), rf"{BATCH_COLUMN}=(\d+)/", 1).try_cast("bigint")
+    return rows.withColumn(BATCH_COLUMN, number).where(F.col(BATCH_COLUMN) < before)
+
+
 def carry(df: DataFrame, table: str, batch_id: int) -> None:
     """Keep ``df``, where a job stands after batch ``batch_id``, for the next batch.
 
