@@ -223,6 +223,13 @@ def test_mix_reaches_targets(spark, docs):
     assert mixing.mix_plan(empty(spark)).count() == 0
 
 
+def test_multipliers_settle_for_tiny_targets(spark):
+    ratios = [1e-18, 1e-6, 0.3, 1.0, 2.9]
+    df = spark.createDataFrame([(1e18, 1e18 * r) for r in ratios], "words double, target double")
+    got = [r[0] for r in df.select(F.exp(mixing.multiplier(F.col("words"), F.col("target")))).collect()]
+    assert np.allclose(sorted(got), ratios, rtol=1e-9)
+
+
 def test_fingerprints_locate_edits(spark):
     df = spark.createDataFrame([("a, b\nc d\n\ne", "a, b\nc x\n\ne"), ("same", "same"), (None, ""), ("a", "")], "x string, y string")
     x, y = fingerprints.fingerprint(F.col("x")), fingerprints.fingerprint(F.col("y"))
