@@ -14,6 +14,7 @@ from eddy.operators.iterate import IterationLimitReached, iterate_affine, iterat
 from eddy.operators.joins import as_of_lookup, exclude_listed, hinted_join
 from eddy.operators.routing import select_route, with_route_labels
 from eddy.operators.scan import (
+    busy_key_bucket,
     prefix_scan,
     running_count,
     running_distinct,
@@ -21,7 +22,9 @@ from eddy.operators.scan import (
     running_min,
     running_sum,
 )
-from eddy.operators.time_windows import with_gap_sessions, with_sliding_windows, with_tumbling_window
+from eddy.operators.time_windows import (
+    gap_session_totals, sliding_totals, with_gap_sessions, with_sliding_windows, with_tumbling_window,
+)
 from eddy.operators.watermarks import closed_at, with_feed_watermark
 from eddy.plans.sales import count_trigger, rolling_aggregates, rolling_mean
 
@@ -239,3 +242,33 @@ def test_exclusion_and_hinted_join_plans(spark):
             assert op in j._jdf.queryExecution().executedPlan().toString()
         finally:
             spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_recursive_iteration_stops_at_the_callers_limit(spark, sf_small):
+    from eddy.plans.readings import readings_iterate_sequence
+
+    got = readings_iterate_sequence(spark, sf_small, target=3, max_steps=3).collect()
+    assert sorted((r.seed, r.final_value, r.steps) for r in got) == [(0, 3, 3), (1, 3, 2), (2, 3, 1), (3, 3, 0)]
+    with pytest.raises(Exception, match="still active after 2 iterations"):
+        readings_iterate_sequence(spark, sf_small, target=3, max_steps=2).collect()
+
+
+def test_busy_keys_are_split_and_others_are_not(spark):
+    df = spark.createDataFrame([("busy", i) for i in range(50)] + [(f"k{i}", i) for i in range(20)] + [("late", None)], "k string, v long")
+    got = df.select("k", "v", busy_key_bucket(df, ["k"], F.floor(F.col("v") / 10), rows_at_once=30).alias("b")).collect()
+    assert all(r.b == (None if r.v is None else r.v // 10 if r.k == "busy" else 0) for r in got)
+
+
+def test_sliding_totals_and_sessions_equal_labelled_rows(spark):
+    """Panes and fragments give what summing up every row per window and session gives, whatever the slices."""
+    df = spark.createDataFrame([(i % 2, i * i * 7 % 1000, i) for i in range(200)], "k long, t long, v long").withColumn("wm", F.col("t") - 40 + F.col("v") % 60)
+    totals = [running_sum("total", "v"), running_count("n")]
+    for size, slide in ((30, 20), (20, 20), (10, 25), (60, 7)):
+        rows = with_sliding_windows(df, F.col("t"), size, slide).where(F.unix_micros("window_end") > F.col("wm"))
+        want = rows.groupBy("k", "window_start", "window_end").agg(F.sum("v").alias("total"), F.count("*").alias("n"))
+        got = sliding_totals(df, F.col("t"), size, slide, totals, keys=["k"], watermark_us=F.col("wm")).select(*want.columns)
+        assert sorted(got.collect()) == sorted(want.collect())
+    want = with_gap_sessions(df, F.col("t"), 9, keys=["k"], bucket_us=100).groupBy("k", "session_start_us").agg(F.sum("v"), F.count("*"))
+    for bucket in (5, 100, 10_000):
+        got = gap_session_totals(df, F.col("t"), 9, totals, keys=["k"], bucket_us=bucket).select("k", "first_us", "total", "n")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
