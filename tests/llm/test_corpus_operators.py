@@ -97,6 +97,18 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))) if w else frozenset()
 
 
+def test_parities_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        pool = mix(rng.integers(1, 2**62, size=int(rng.integers(2, 900))).astype(np.uint64))
+        x, y = (np.unique(rng.choice(pool, size=int(rng.integers(1, len(pool) + 1)), replace=False)) for _ in range(2))
+        bound = jaccard_join.least_difference(jaccard_join.parities(x), jaccard_join.parities(y))
+        assert bound <= len(np.setxor1d(x, y))
+        assert jaccard_join.least_difference(jaccard_join.parities(x), jaccard_join.parities(x)) == 0
+    far = [jaccard_join.parities(mix(np.arange(k, k + 500, dtype=np.uint64))) for k in (1, 1000)]
+    assert 7 * jaccard_join.least_difference(*far) > 1000  # enough to rule out a link
+
+
 def test_near_duplicates(spark, docs, texts):
     sets = {i: shingles(t) for i, t in texts}
     label = {i: i for i in sets}
