@@ -235,6 +235,18 @@ def test_mix_reaches_targets(spark, docs):
     assert mixing.mix_plan(empty(spark)).count() == 0
 
 
+def test_mixed_documents_follow_the_plan(spark, docs):
+    """With columns that clash with the plan's, and one id and text in two sources."""
+    twice = docs.union(docs.where("source = 's1'").withColumn("source", F.lit("s2"))).withColumn("copies", F.lit("x"))
+    words = mixing.word_count("text")
+    planned = mixing.mix_plan(twice).groupBy("doc_id").agg(F.sum("copies").alias("n"), F.sum("taken").alias("words"))
+    mixed = mixing.mixed_documents(spark, twice, "")
+    taken = mixed.groupBy("doc_id").agg(F.count("*").alias("n"), F.sum(words).alias("words"))
+    assert mixed.columns == twice.columns
+    assert sorted(taken.collect()) == sorted(planned.where("n > 0").collect())
+    assert mixing.mixed_documents(spark, empty(spark), "").count() == 0
+
+
 def test_multipliers_settle_for_tiny_targets(spark):
     ratios = [1e-18, 1e-6, 0.3, 1.0, 2.9]
     df = spark.createDataFrame([(1e18, 1e18 * r) for r in ratios], "words double, target double")
