@@ -253,6 +253,16 @@ def test_recursive_iteration_stops_at_the_callers_limit(spark, sf_small):
         readings_iterate_sequence(spark, sf_small, target=3, max_steps=2).collect()
 
 
+def test_sequence_up_to_any_sensor_key(spark, tmp_path):
+    from eddy.plans.readings import readings_iterate_sequence
+
+    for largest, want in ((2**63 - 1, [(0, 2, 2**63 - 3), (1, 1, 2**63 - 3), (2, 0, 2**63 - 3)]), (1, [(0, 2, 0), (1, 1, 0)]), (-4, [])):
+        rows = spark.range(1).selectExpr("id AS seq", f"{largest}L AS sensor_key", "id AS ts_ms", "id AS reading", "timestamp_seconds(id) AS arrival_time")
+        rows.write.parquet(f"{tmp_path}/{largest}/sensor_readings.parquet")
+        got = readings_iterate_sequence(spark, f"{tmp_path}/{largest}", target=2).collect()
+        assert sorted((r.seed, r.steps, r.above_target) for r in got) == want
+
+
 def test_busy_keys_are_split_and_others_are_not(spark):
     df = spark.createDataFrame([("busy", i) for i in range(50)] + [(f"k{i}", i) for i in range(20)] + [("late", None)], "k string, v long")
     got = df.select("k", "v", busy_key_bucket(df, ["k"], F.floor(F.col("v") / 10), rows_at_once=30).alias("b")).collect()
