@@ -11,6 +11,7 @@ from eddy.operators.joins import (
     latest_versions,
 )
 from eddy.operators.materialize import checkpointed
+from eddy.operators.placing import placed
 from eddy.operators.routing import select_route, with_route_labels
 from eddy.operators.scan import (
     RunningAgg,
@@ -37,7 +38,7 @@ __all__ = [
     "IterationLimitReached", "RunningAgg", "apply_to_windows", "as_of_lookup", "busy_key_bucket",
     "checkpointed", "closed_at", "count_window_groups", "distinct_values", "enrich_from_lookup",
     "exclude_listed", "fold_bounded_groups", "gap_session_totals", "hinted_join", "iterate_affine",
-    "iterate_recursively", "iterate_until", "latest_versions", "map_windows", "prefix_scan",
+    "iterate_recursively", "iterate_until", "latest_versions", "map_windows", "placed", "prefix_scan",
     "process_windows", "running_count", "running_distinct", "running_max", "running_min", "running_sum",
     "running_totals", "select_route", "sliding_totals", "with_feed_watermark", "with_gap_sessions",
     "with_positions", "with_route_labels", "with_sliding_windows", "with_tumbling_window",

@@ -21,6 +21,7 @@ from eddy.functions.timecols import bucket_of, duration_us, micros, utc_day
 from eddy.operators.custom import apply_to_windows
 from eddy.operators.joins import as_of_lookup, enrich_from_lookup, latest_versions
 from eddy.operators.materialize import checkpointed
+from eddy.operators.placing import ROWS_PER_TASK, placed
 from eddy.operators.scan import busy_key_bucket, distinct_values, prefix_scan, running_count, running_distinct, running_sum
 from eddy.operators.time_windows import gap_session_totals, with_tumbling_window
 from eddy.operators.watermarks import closed_at, with_feed_watermark
@@ -348,24 +349,37 @@ def hits_site_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_moves(read_hits(spark, base_dir))
 
 
-def country_report(hits: DataFrame) -> DataFrame:
+def country_report(hits: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Hits and distinct visitors per day, country and website, per day and country, per day, and in all.
 
     Copies count once. Countries are compared without outer spaces and in upper case; a
     missing one is ``unknown``. ``level`` names what a row sums up; the columns it sums over are null.
     """
-    h = redeliveries_removed(hits, "event_time", "country", "website", "visitor_id")
     country = F.translate(F.trim("country"), ascii_lowercase, ascii_uppercase)
-    h = h.select(
-        utc_day("event_time").alias("event_day"), F.coalesce(F.nullif(country, F.lit("")), F.lit("unknown")).alias("country"), "website", "visitor_id"
+    h = hits.select(
+        "hit_id", utc_day("event_time").alias("event_day"), F.coalesce(F.nullif(country, F.lit("")), F.lit("unknown")).alias("country"),
+        "website", "visitor_id",
     )
-    # One row per visitor first, so that a busy country costs a task no more than its visitors.
-    h = h.groupBy("event_day", "country", "website", "visitor_id").agg(F.count("*").alias("n"))
-    sums = h.rollup("event_day", "country", "website").agg(
-        F.grouping_id().alias("summed"), F.sum("n").alias("hits"), F.count_distinct("visitor_id").alias("visitors")
+    # Copies of a hit share its day and visitor, so they meet where the visitor's day is summed up.
+    h = placed(h, "event_day", "visitor_id", rows_per_task=rows_per_task).distinct()
+    h = h.groupBy("event_day", "visitor_id", "country", "website").agg(F.count("*").alias("n"))
+    # A visitor is counted at the first website of each country and at the first country of the day, so that counts add up.
+    day = Window.partitionBy("event_day", "visitor_id").orderBy("country", "website")
+    known, before = F.col("visitor_id").isNotNull(), F.lag("country").over(day)
+    h = h.withColumns({"of_country": known & ~before.eqNullSafe(F.col("country")), "of_day": known & before.isNull()})
+    sites = h.groupBy("event_day", "country", "website").agg(
+        F.sum("n").alias("hits"), F.count("visitor_id").alias("of_website"), F.count_if("of_country").alias("of_country"), F.count_if("of_day").alias("of_day")
     )
+    sums = sites.rollup("event_day", "country", "website").agg(
+        F.grouping_id().alias("summed"), *[F.sum(c).alias(c) for c in ("hits", "of_website", "of_country", "of_day")]
+    )
+    everyone = hits.agg(F.count_distinct("visitor_id").alias("of_all"))
     level = F.element_at(F.create_map(*[F.lit(x) for pair in REPORT_LEVELS.items() for x in pair]), F.col("summed").cast("int"))
-    return sums.where("hits is not null").select(level.alias("level"), "event_day", "country", "website", "hits", "visitors")
+    visitors = F.when(F.col("summed") == 0, F.col("of_website")).when(F.col("summed") == 1, F.col("of_country"))
+    visitors = visitors.when(F.col("summed") == 3, F.col("of_day")).otherwise(F.col("of_all"))
+    return sums.where("hits is not null").crossJoin(F.broadcast(everyone)).select(
+        level.alias("level"), "event_day", "country", "website", "hits", visitors.alias("visitors")
+    )
 
 
 # What a row of the report stands for, by the columns summed over as binary digits.

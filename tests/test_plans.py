@@ -43,3 +43,24 @@ def test_scans_are_pruned_and_filtered(spark, sf_small):
     assert "user_agent" not in cols and "visitor_id" not in cols
     assert "EqualTo(country,US)" in plan
     assert "StringStartsWith(line,S)" in _plan(text.line_prefix_count(spark, sf_small))
+
+
+def test_country_report_takes_more_tasks_for_more_hits(spark):
+    """Each task gets about as many hits as it may, and a visitor still counts once in every row."""
+    from eddy.plans.hits import country_report
+
+    rows = [(i % 300, i % 3, (None, "us", " US ", "FR")[i % 300 % 4], f"s{i % 300 % 5}", None if i % 300 % 7 == 0 else f"v{i % 300 % 11}") for i in range(400)]
+    hits = spark.createDataFrame(rows, "hit_id long, day int, country string, website string, visitor_id string").selectExpr(
+        "*", "timestamp_seconds(86400 * day) AS event_time"
+    )
+    report = country_report(hits, rows_per_task=10)
+    assert re.search(r"hashpartitioning\(event_day#\d+, visitor_id#\d+, 40\)", _plan(report))
+    want: dict[tuple, tuple[set, set]] = {}
+    for hit, day, country, site, visitor in rows:
+        values = (day, country.strip().upper() if country else "unknown", site)
+        for known in range(4):
+            ids, visitors = want.setdefault(values[:known] + (None,) * (3 - known), (set(), set()))
+            ids.add(hit)
+            visitors.update({visitor} - {None})
+    got = {(None if r.event_day is None else r.event_day.toordinal() - 719163, r.country, r.website): (r.hits, r.visitors) for r in report.collect()}
+    assert got == {key: (len(ids), len(visitors)) for key, (ids, visitors) in want.items()}
