@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from eddy.functions.parsing import strict_long
 from eddy.functions.timecols import utc_day
+from eddy.operators.placing import ROWS_PER_TASK, placed
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming.feeds import file_listing_feed, parquet_feed, run_available, text_feed
 from eddy.streaming.sinks import (
@@ -143,19 +144,22 @@ def daily_visitors_approx(spark: SparkSession, sketches_table: str) -> DataFrame
 # ---------------------------------------------------------------- merge and ingest
 
 
-def run_dedupe_merge(spark: SparkSession, landing: str, checkpoint: str, target: str, key: str = "hit_id") -> None:
+def run_dedupe_merge(
+    spark: SparkSession, landing: str, checkpoint: str, target: str, key: str = "hit_id", rows_per_task: int = ROWS_PER_TASK
+) -> None:
     """Merge each increment of hits into ``target``: insert new ids, keep existing rows.
 
     Copies of a hit share its event time, so the target is laid out by UTC event day,
     then by batch, and an increment lists and reads only the days that it touches. A
     replayed increment compares only with earlier batches and overwrites its own
-    files, so rerunning it changes nothing.
+    files, so rerunning it changes nothing. An increment is spread over tasks of about
+    ``rows_per_task`` hits, however large it is.
     """
 
     def callback(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates([key])
-        days = [r[0] for r in fresh.select(utc_day("event_time")).distinct().collect()]
+        days = dict(batch.groupBy(utc_day("event_time")).count().collect())
         if days:
+            fresh = placed(batch, key, rows=sum(days.values()), rows_per_task=rows_per_task).dropDuplicates([key])
             existing = read_days(spark, target, days, SCHEMAS["web_hits"], batch_id)
             write_days(fresh.join(existing.select(key), key, "left_anti"), target, batch_id, utc_day("event_time"))
 

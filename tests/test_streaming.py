@@ -97,6 +97,15 @@ def test_dedupe_merge_is_idempotent(spark):
     assert merged.columns == [fld.name for fld in SCHEMAS["web_hits"].fields]
 
 
+def test_dedupe_merge_takes_more_tasks_for_more_hits(spark):
+    f = _folders()
+    _land(spark, [_hit(i % 40, 1) for i in range(50)], "web_hits", f["landing"])
+    jobs.run_dedupe_merge(spark, f["landing"], f["ckpt"], f["out"], rows_per_task=1)
+    merged = jobs.merged_hits(spark, f["out"])
+    assert sorted(r.hit_id for r in merged.collect()) == list(range(40))
+    assert len(merged.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_file_ingest_reports_drifted_files(spark):
     f = _folders()
     _land(spark, [_hit(1, 1), _hit(2, 2)], "web_hits", f["landing"])
