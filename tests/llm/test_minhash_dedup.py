@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from eddy.llm import minhash_dedup
 from eddy.llm.minhash_dedup import BATCH, least_matches, minhash_duplicates, signatures
 from eddy.llm.jaccard_join import shingle_sets
 from eddy.llm.texts import Texts
@@ -48,6 +49,35 @@ def test_classes_equal_all_pairs(spark):
     assert got == {i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
 
 
+def test_copies_below_the_threshold_are_not_all_compared(spark, monkeypatch):
+    """Copies with edits of their own lie apart from each other; pairs that share most edits are still linked."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=8))
+    original = [word() for _ in range(150)]
+    texts = [" ".join(original)]
+    for k in range(150):
+        copy = list(original)
+        for at in rng.sample(range(0, 150, 6), 5):
+            copy[at] = word()
+        texts.append(" ".join(copy))
+        if k % 10 == 0:
+            copy[rng.randrange(150)] = word()
+            texts.append(" ".join(copy))
+    compared = []
+    probable = minhash_dedup.probable
+    monkeypatch.setattr(minhash_dedup, "probable", lambda pairs, *rest: compared.append(pairs.count()) or probable(pairs, *rest))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in minhash_duplicates(df).collect()}
+    sets = [shingles(t) for t in texts]
+    label = list(range(len(sets)))
+    for b, y in enumerate(sets):
+        for a, x in enumerate(sets[:b]):
+            if 100 * len(x & y) >= 85 * len(x | y):
+                label = [label[a] if c == label[b] else c for c in label]
+    assert got == {i: label.index(c) for i, c in enumerate(label)}
+    assert len(set(label)) < len(texts) and sum(compared) < 10 * len(texts)
+
+
 def test_repeated_and_null_ids(spark):
     long = " ".join(map(str, range(50)))
     rows = [(7, long), (7, "another text of its own"), (3, long), (None, long), (None, "nobody has this one"), (None, None)]
