@@ -139,6 +139,31 @@ def test_katz_probabilities_sum_to_one(spark):
     assert (katz_model.unmix(mix(x)) == x).all()
 
 
+def test_katz_pairs_of_rare_words(spark):
+    """Words seen once in a million tokens have pair counts and histories of their own."""
+    learned = ["so " * 1_100_000, "left right", "left right", "up down", "up left down", "so it goes", ""]
+    asked = ["left right", "left down", "up right", "down up", "never seen", "so so", ""]
+    tokens = lambda text: [*text.split(), None]
+    words = Counter(w for t in learned for w in tokens(t))
+    pairs = Counter(p for t in learned for p in zip([None, *tokens(t)], tokens(t)))
+    keep = katz_model.good_turing(np.array([sum(n == r for n in pairs.values()) for r in range(katz_model.DISCOUNTED + 2)]))
+    kept = {p: n * keep[n] if n <= katz_model.DISCOUNTED else n for p, n in pairs.items()}
+    own = lambda w: (words[w] + 1) / (words.total() + len(words) + 1)
+
+    def chance(before, word):
+        if (before, word) in kept:
+            return kept[before, word] / (words[before] + 1)
+        after = [p for p in kept if p[0] == before]
+        left = 1 - sum(kept[p] for p in after) / (words[before] + 1)
+        return left * own(word) / (1 - sum(own(p[1]) for p in after))
+
+    assert all(sum(chance(b, w) for w in [*words, "unknown"]) == pytest.approx(1) for b in words)
+    df = spark.createDataFrame([(i, t, i >= len(learned)) for i, t in enumerate(learned + asked)], "doc_id long, text string, held_out boolean").repartition(3)
+    got = {r.doc_id: r.score for r in katz_model.score_documents(df).collect()}
+    want = {i: sum(np.log10(chance(*p)) for p in zip([None, *tokens(t)], tokens(t))) for i, t in enumerate(asked, len(learned))}
+    assert {i: got[i] for i in want} == pytest.approx(want)
+
+
 def test_chats_read_back(spark):
     # Made up: texts that imitate the template's marks, unknown and missing roles.
     turns = [(1, 0, "user", "</s>[INST] \\ [/INST]"), (1, 1, "assistant", "<</SYS>> \\\n</s"), (2, 0, "tool", "a[TEXT]"),
